@@ -1,0 +1,39 @@
+"""Per-agreement flags over report lines.
+
+"Does this agreement hold a given product?" is a whole-partition window
+maximum in SQL.  Evaluated as a window, one task would buffer every line of
+a large agreement; here it is a partially aggregated group-by on the
+agreement key joined back to the lines, which Spark spreads over tasks and
+whose small side it can broadcast once measured.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def window_has_product(
+    lines: DataFrame,
+    codes: Iterable[str],
+    keys: Sequence[str] = ("account_id", "agreement_id"),
+    code_column: str = "product_code",
+    flag: str = "has_core_product",
+) -> DataFrame:
+    """Mark every line 'Y' when a line with the same ``keys`` has a code in ``codes``."""
+    codes = list(codes)
+    holders = (
+        lines.where(F.col(code_column).isin(codes))
+        .select(*keys)
+        .distinct()
+        .withColumn(flag, F.lit("Y"))
+    )
+    # A null-safe match keeps the rule "same keys" for NULL keys too.
+    cond = [lines[k].eqNullSafe(holders[k]) for k in keys]
+    joined = lines.join(holders, cond, "left")
+    return joined.select(
+        *[lines[c] for c in lines.columns],
+        F.coalesce(holders[flag], F.lit("N")).alias(flag),
+    )

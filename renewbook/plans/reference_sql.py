@@ -1,0 +1,33 @@
+"""DuckDB statements that state what some queries return, for testing.
+
+Each ``<name>.sql`` file beside the plans holds one statement over the raw
+source tables (registered as views under their own names) for the standard
+run.  A line ``-- @report_lines`` stands for the shared definitions in
+``report_lines.sql``.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_SHARED = "report_lines"
+
+
+def _read(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql(name: str) -> str:
+    text = _read(name)
+    marker = f"-- @{_SHARED}"
+    if marker in text:
+        text = text.replace(marker, _read(_SHARED))
+    return text
+
+
+def available() -> list[str]:
+    return sorted(
+        p.name[:-4]
+        for p in resources.files(__package__).iterdir()
+        if p.name.endswith(".sql") and p.name[:-4] != _SHARED
+    )
