@@ -24,16 +24,14 @@ def window_has_product(
 ) -> DataFrame:
     """Mark every line 'Y' when a line with the same ``keys`` has a code in ``codes``."""
     codes = list(codes)
+    renamed = [f"_holder_{i}" for i in range(len(keys))]
     holders = (
         lines.where(F.col(code_column).isin(codes))
-        .select(*keys)
+        .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
         .distinct()
-        .withColumn(flag, F.lit("Y"))
+        .withColumn("_holds", F.lit("Y"))
     )
     # A null-safe match keeps the rule "same keys" for NULL keys too.
-    cond = [lines[k].eqNullSafe(holders[k]) for k in keys]
+    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
     joined = lines.join(holders, cond, "left")
-    return joined.select(
-        *[lines[c] for c in lines.columns],
-        F.coalesce(holders[flag], F.lit("N")).alias(flag),
-    )
+    return joined.select(*lines.columns, F.coalesce(F.col("_holds"), F.lit("N")).alias(flag))
