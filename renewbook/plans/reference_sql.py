@@ -3,7 +3,8 @@
 Each ``<name>.sql`` file beside the plans holds one statement over the raw
 source tables (registered as views under their own names) for the standard
 run.  A line ``-- @report_lines`` stands for the shared definitions in
-``report_lines.sql``.
+``report_lines.sql``; a line ``-- @<query>`` stands for that query's whole
+statement, used as a subquery.
 """
 
 from __future__ import annotations
@@ -18,11 +19,16 @@ def _read(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    text = _read(name)
-    marker = f"-- @{_SHARED}"
-    if marker in text:
-        text = text.replace(marker, _read(_SHARED))
-    return text
+    """The statement of ``name`` with every ``-- @other`` line expanded."""
+    out = []
+    for line in _read(name).splitlines():
+        stripped = line.strip()
+        if stripped.startswith("-- @"):
+            other = stripped[4:].strip()
+            out.append(_read(other) if other == _SHARED else reference_sql(other))
+        else:
+            out.append(line)
+    return "\n".join(out)
 
 
 def available() -> list[str]:

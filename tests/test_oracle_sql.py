@@ -1,0 +1,38 @@
+"""Every query with a DuckDB statement returns exactly that statement's rows."""
+
+import os
+
+import pytest
+
+from renewbook import queries
+from renewbook.plans.reference_sql import available
+from tests.oracle import compare
+
+FOLDERS = ("sf0.001", "sf0.01", "odd")
+
+
+def _folders(data_dir):
+    return [f"{data_dir}/{f}" for f in FOLDERS if os.path.isdir(f"{data_dir}/{f}")]
+
+
+@pytest.mark.parametrize("name", available())
+def test_query_matches_reference_sql(spark, data_dir, name):
+    for folder in _folders(data_dir):
+        df = getattr(queries, name)(spark, folder)
+        got, expected, cols, expected_cols = compare(df, folder, name)
+        assert cols == expected_cols, f"{name} columns differ on {folder}"
+        missing, extra = expected - got, got - expected
+        assert not missing and not extra, (
+            f"{name} on {folder}: {sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+            f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}"
+        )
+
+
+def test_report_rows_arrive_sorted(spark, data_dir):
+    rows = queries.product_level_report(spark, f"{data_dir}/sf0.01").collect()
+
+    def key(r):
+        return tuple((v is None, v) for v in (r["account_code"], r["end_ts"], r["start_ts"]))
+
+    keys = [key(r) for r in rows]
+    assert keys == sorted(keys)
