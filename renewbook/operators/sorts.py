@@ -25,15 +25,19 @@ def sort_product_lines(df: DataFrame, keys: Sequence[str] = PRODUCT_SORT_KEYS) -
     return df.orderBy(*_ascending_nulls_last(keys))
 
 
-def with_sort_position(df: DataFrame, keys: Sequence[str], column: str = "sort_position") -> DataFrame:
+def with_sort_position(
+    df: DataFrame, keys: Sequence[str], column: str = "sort_position", tie_breakers: Sequence[str] = ()
+) -> DataFrame:
     """Attach the 1-based place of each row in the order of ``keys``.
 
+    ``tie_breakers`` order rows equal on every key, so reruns number them alike.
+
     The rows are range-partitioned and sorted by the keys, then written to the
     checkpoint folder so the partition layout is fixed.  Each row's position
     is its partition's offset (from one small count per partition) plus its
     index inside the partition.  No step gathers the rows in one task.
     """
-    order = _ascending_nulls_last(keys)
+    order = _ascending_nulls_last(list(keys) + list(tie_breakers))
     sorted_rows = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())

@@ -214,7 +214,7 @@ def order_line_accounting_display(tables: Tables) -> DataFrame:
 def sorted_agreements(tables: Tables) -> DataFrame:
     agr = _t(tables, "agreement").select("agreement_id", "account_id", "end_ts", "start_ts", "agreement_number", "revision")
     rows = agr.join(_t(tables, "account").select("account_id", "account_code"), "account_id")
-    return with_sort_position(rows, AGREEMENT_SORT_KEYS).select(
+    return with_sort_position(rows, AGREEMENT_SORT_KEYS, tie_breakers=("agreement_id",)).select(
         "agreement_id", "account_code", "end_ts", "start_ts", "agreement_number", "revision", "sort_position"
     )
 
