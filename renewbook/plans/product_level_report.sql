@@ -1,25 +1,8 @@
 WITH
 -- @report_lines
-valued AS (
-  SELECT *, CAST(v * 10000 AS HUGEINT) AS v4, CAST(r * 10000 AS HUGEINT) AS r4,
-         CAST(contract_value * 10000 AS HUGEINT) AS c4
-  FROM lines
-)
-SELECT account_code, account_name, subclass, secondary_subclass, owner_last_name, owner_first_name,
-       owner_job_title, agreement_label, multi_term_flag, multi_term_end_ts, start_ts, end_ts,
-       contact_last_name, contact_first_name, contact_email, contact_phone,
-       CAST(l10 / 10 AS DECIMAL(5,1)) AS term_months, term_type, aar_pct, order_type,
-       product_code, product_name, product_class, gtm_type, item_type, package_level, product_type,
-       currency, contract_value,
-       CAST(CASE WHEN l10 <> 0 THEN sign(c4) * sign(l10) * ((2 * abs(c4) + abs(10 * l10)) // (2 * abs(10 * l10))) END / 100 AS DECIMAL(20,2)) AS monthly_commitment,
-       v AS value_doc,
-       CAST(CASE WHEN l10 <> 0 THEN sign(v4) * sign(l10) * ((2 * abs(12 * v4) + abs(10 * l10)) // (2 * abs(10 * l10))) END / 100 AS DECIMAL(20,2)) AS annualized_doc,
-       r AS renewal_doc,
-       CAST(CASE WHEN lr10 <> 0 THEN sign(r4) * sign(lr10) * ((2 * abs(12 * r4) + abs(10 * lr10)) // (2 * abs(10 * lr10))) END / 100 AS DECIMAL(20,2)) AS annualized_renewal_doc,
-       CAST(sign(v4) * ((2 * abs(rate5 * v4) + 10000000) // 20000000) / 100 AS DECIMAL(20,2)) AS value_usd,
-       CAST(CASE WHEN l10 <> 0 THEN sign(v4) * sign(l10) * ((2 * abs(12 * rate5 * v4) + abs(1000000 * l10)) // (2 * abs(1000000 * l10))) END / 100 AS DECIMAL(20,2)) AS annualized_usd,
-       CAST(sign(r4) * ((2 * abs(rate5 * r4) + 10000000) // 20000000) / 100 AS DECIMAL(20,2)) AS renewal_usd,
-       CAST(CASE WHEN lr10 <> 0 THEN sign(r4) * sign(lr10) * ((2 * abs(12 * rate5 * r4) + abs(1000000 * lr10)) // (2 * abs(1000000 * lr10))) END / 100 AS DECIMAL(20,2)) AS annualized_renewal_usd
-FROM valued
+done AS (SELECT 1)
+SELECT * EXCLUDE (business_unit_id, business_unit_name, agreement_number, revision, agreement_id, account_id, order_item_id)
+FROM product_rows_all
+WHERE business_unit_name = 'United Kingdom'
 ORDER BY account_code NULLS LAST, end_ts NULLS LAST, start_ts NULLS LAST, agreement_number NULLS LAST,
          revision NULLS LAST, product_code NULLS LAST

@@ -38,8 +38,8 @@ prod AS (
                              'PRD-100007','PRD-100008','PRD-100009','PRD-100010','PRD-100011','PRD-100012',
                              'PRD-100013','PRD-100014','PRD-100015','PRD-100016')
 ),
-joined AS (
-  SELECT a.agreement_id, a.account_id, oi.order_item_id, ri.renewal_item_id, rq.renewal_quote_id,
+joined_all AS (
+  SELECT bu.business_unit_id, bu.business_unit_name, a.agreement_id, a.account_id, oi.order_item_id, ri.renewal_item_id, rq.renewal_quote_id,
          o.account_code, o.account_name, o.subclass, o.secondary_subclass,
          emp.last_name AS owner_last_name, emp.first_name AS owner_first_name, emp.job_title AS owner_job_title,
          a.agreement_number, a.revision,
@@ -67,7 +67,7 @@ joined AS (
   JOIN con ac ON ac.person_id = a.person_id
   LEFT JOIN renewal_quote rq ON rq.related_quote_id = a.quote_id
   LEFT JOIN renewal_item ri ON ri.renewal_quote_id = rq.renewal_quote_id AND ri.product_id = oi.product_id
-  WHERE bu.business_unit_name = 'United Kingdom'
+  WHERE bu.business_unit_name IS NOT NULL
 ),
 termed AS (
   SELECT *,
@@ -82,11 +82,63 @@ termed AS (
              ELSE CAST(day(e2) - day(b2) AS HUGEINT) * 86400000000
                   + (epoch_us(e2) - epoch_us(date_trunc('day', e2))) - (epoch_us(b2) - epoch_us(date_trunc('day', b2))) END
       AS m2_us
-  FROM joined
+  FROM joined_all
 ),
-lines AS (
+lines_all AS (
   SELECT *,
     sign(m1_us * 10) * ((2 * abs(m1_us * 10) + 2678400000000) // (2 * 2678400000000)) AS l10,
     sign(m2_us * 10) * ((2 * abs(m2_us * 10) + 2678400000000) // (2 * 2678400000000)) AS lr10
   FROM termed
 ),
+lines AS (
+  SELECT * EXCLUDE (business_unit_id, business_unit_name) FROM lines_all
+  WHERE business_unit_name = 'United Kingdom'
+),
+product_rows_all AS (
+  SELECT business_unit_id, business_unit_name, agreement_number, revision, agreement_id, account_id, order_item_id,
+         account_code, account_name, subclass, secondary_subclass, owner_last_name, owner_first_name,
+         owner_job_title, agreement_label, multi_term_flag, multi_term_end_ts, start_ts, end_ts,
+         contact_last_name, contact_first_name, contact_email, contact_phone,
+         CAST(l10 / 10 AS DECIMAL(5,1)) AS term_months, term_type, aar_pct, order_type,
+         product_code, product_name, product_class, gtm_type, item_type, package_level, product_type,
+         currency, contract_value,
+         CAST(CASE WHEN l10 <> 0 THEN sign(c4) * sign(l10) * ((2 * abs(c4) + abs(10 * l10)) // (2 * abs(10 * l10))) END / 100 AS DECIMAL(20,2)) AS monthly_commitment,
+         v AS value_doc,
+         CAST(CASE WHEN l10 <> 0 THEN sign(v4) * sign(l10) * ((2 * abs(12 * v4) + abs(10 * l10)) // (2 * abs(10 * l10))) END / 100 AS DECIMAL(20,2)) AS annualized_doc,
+         r AS renewal_doc,
+         CAST(CASE WHEN lr10 <> 0 THEN sign(r4) * sign(lr10) * ((2 * abs(12 * r4) + abs(10 * lr10)) // (2 * abs(10 * lr10))) END / 100 AS DECIMAL(20,2)) AS annualized_renewal_doc,
+         CAST(sign(v4) * ((2 * abs(rate5 * v4) + 10000000) // 20000000) / 100 AS DECIMAL(20,2)) AS value_usd,
+         CAST(CASE WHEN l10 <> 0 THEN sign(v4) * sign(l10) * ((2 * abs(12 * rate5 * v4) + abs(1000000 * l10)) // (2 * abs(1000000 * l10))) END / 100 AS DECIMAL(20,2)) AS annualized_usd,
+         CAST(sign(r4) * ((2 * abs(rate5 * r4) + 10000000) // 20000000) / 100 AS DECIMAL(20,2)) AS renewal_usd,
+         CAST(CASE WHEN lr10 <> 0 THEN sign(r4) * sign(lr10) * ((2 * abs(12 * rate5 * r4) + abs(1000000 * lr10)) // (2 * abs(1000000 * lr10))) END / 100 AS DECIMAL(20,2)) AS annualized_renewal_usd
+  FROM (SELECT *, CAST(v * 10000 AS HUGEINT) AS v4, CAST(r * 10000 AS HUGEINT) AS r4,
+               CAST(contract_value * 10000 AS HUGEINT) AS c4 FROM lines_all) valued_lines
+),
+agreement_groups_all AS (
+  SELECT business_unit_id, business_unit_name, account_code, account_name, subclass, secondary_subclass, owner_last_name, owner_first_name,
+         agreement_number, revision, multi_term_flag, multi_term_end_ts, start_ts, end_ts,
+         renewal_start_ts, renewal_end_ts, contact_last_name, contact_first_name, contact_email, contact_phone,
+         term_type, aar_pct, order_type, currency, contract_value,
+         any_value(l10) AS l10, any_value(lr10) AS lr10, any_value(rate5) AS rate5,
+         CAST(sum(v) * 10000 AS HUGEINT) AS sv4, CAST(sum(r) * 10000 AS HUGEINT) AS sr4
+  FROM lines_all
+  GROUP BY ALL
+),
+agreement_rows_all AS (
+  SELECT business_unit_id, business_unit_name, agreement_number, revision,
+         account_code, account_name, subclass, secondary_subclass, owner_last_name, owner_first_name,
+         COALESCE(agreement_number, '') || ':' || COALESCE(CAST(revision AS VARCHAR), '') AS agreement_label,
+         multi_term_flag, multi_term_end_ts, start_ts, end_ts,
+         contact_last_name, contact_first_name, contact_email, contact_phone,
+         CAST(l10 / 10 AS DECIMAL(5,1)) AS term_months, term_type, aar_pct, order_type, currency, contract_value,
+         CAST(CASE WHEN l10 <> 0 THEN sign(CAST(contract_value * 10000 AS HUGEINT)) * sign(l10) * ((2 * abs(CAST(contract_value * 10000 AS HUGEINT)) + abs(10 * l10)) // (2 * abs(10 * l10))) END / 100 AS DECIMAL(20,2)) AS monthly_commitment,
+         CAST(sign(sv4) * ((2 * abs(sv4) + 100) // 200) / 100 AS DECIMAL(20,2)) AS value_doc,
+         CAST(CASE WHEN l10 <> 0 THEN sign(sv4) * sign(l10) * ((2 * abs(12 * sv4) + abs(10 * l10)) // (2 * abs(10 * l10))) END / 100 AS DECIMAL(20,2)) AS annualized_doc,
+         CAST(sign(sr4) * ((2 * abs(sr4) + 100) // 200) / 100 AS DECIMAL(20,2)) AS renewal_doc,
+         CAST(CASE WHEN lr10 <> 0 THEN sign(sr4) * sign(lr10) * ((2 * abs(12 * sr4) + abs(10 * lr10)) // (2 * abs(10 * lr10))) END / 100 AS DECIMAL(20,2)) AS annualized_renewal_doc,
+         CAST(sign(sv4) * ((2 * abs(rate5 * sv4) + 10000000) // 20000000) / 100 AS DECIMAL(20,2)) AS value_usd,
+         CAST(CASE WHEN l10 <> 0 THEN sign(sv4) * sign(l10) * ((2 * abs(12 * rate5 * sv4) + abs(1000000 * l10)) // (2 * abs(1000000 * l10))) END / 100 AS DECIMAL(20,2)) AS annualized_usd,
+         CAST(sign(sr4) * ((2 * abs(rate5 * sr4) + 10000000) // 20000000) / 100 AS DECIMAL(20,2)) AS renewal_usd,
+         CAST(CASE WHEN lr10 <> 0 THEN sign(sr4) * sign(lr10) * ((2 * abs(12 * rate5 * sr4) + abs(1000000 * lr10)) // (2 * abs(1000000 * lr10))) END / 100 AS DECIMAL(20,2)) AS annualized_renewal_usd
+  FROM agreement_groups_all
+),
