@@ -153,8 +153,10 @@ def approx_distinct_accounts_by_unit(tables: Tables, config: ReportConfig, rsd:
     """HyperLogLog estimate of distinct accounts per unit's active book."""
     agr = live_agreements(tables["agreement"], config).select("account_id")
     accounts = account_columns(blank_to_null(tables["account"])).select("account_id", "business_unit_id")
+    units = tables["business_unit"].select("business_unit_id").distinct()
     return (
         agr.join(accounts, "account_id")
+        .join(units, "business_unit_id")
         .groupBy("business_unit_id")
         .agg(F.approx_count_distinct("account_id", rsd).cast("double").alias("approx_accounts"))
     )
