@@ -129,3 +129,14 @@ def fx_rate(currency, rates: Iterable[tuple[str, Decimal]] = DEFAULT_FX_RATES, d
 def convert_currency(amount, currency, rates=DEFAULT_FX_RATES, default=Decimal(1)) -> Column:
     """Amount × the currency's rate, exact (not rounded)."""
     return _col(amount) * fx_rate(currency, rates, default)
+
+
+def percent_of(part, whole) -> Column:
+    """part × 100 / whole to two decimals, half away from zero; NULL for a zero whole.
+
+    Both sides are narrowed to decimal(24,9) so the quotient keeps 19
+    decimals before the single rounding.
+    """
+    hundred = F.lit(Decimal(100)).cast("decimal(3,0)")
+    numerator = _col(part).cast("decimal(24,9)") * hundred
+    return F.round(F.try_divide(numerator, _col(whole).cast("decimal(24,9)")), 2).cast("decimal(20,2)")

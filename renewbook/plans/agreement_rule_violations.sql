@@ -1,6 +1,5 @@
 WITH a AS (
-  SELECT agreement_id, start_ts, end_ts, revision, NULLIF(currency, '') AS currency,
-         NULLIF(trial_flag, '') AS trial_flag, NULLIF(status, '') AS status, contract_value
+  SELECT agreement_id, start_ts, end_ts, revision, currency, trial_flag, status, contract_value
   FROM agreement
 )
 SELECT agreement_id, 'missing end' AS rule FROM a WHERE end_ts IS NULL

@@ -12,6 +12,7 @@ from renewbook.functions.valuation import (
     agreement_label,
     convert_currency,
     monthly_commitment,
+    percent_of,
     round_money,
     term_months,
 )
@@ -174,3 +175,47 @@ def approx_annualized_quantiles(all_units_report: DataFrame, accuracy: int = 100
         F.percentile_approx("annualized_usd", 0.5, accuracy).cast("decimal(20,2)").alias("p50"),
         F.percentile_approx("annualized_usd", 0.9, accuracy).cast("decimal(20,2)").alias("p90"),
     )
+
+
+def renewal_coverage_by_unit(tables: Tables, config: ReportConfig) -> DataFrame:
+    """Share of each unit's active book that already has a renewal quote.
+
+    Per business unit row (zeros included): live agreement rows and their
+    monthly USD value, and how much of both has at least one renewal quote
+    pointing back at the agreement's quote.
+    """
+    agr = live_agreements(tables["agreement"], config).select("account_id", "quote_id", "currency", "contract_value")
+    quoted = (
+        tables["renewal_quote"].select(F.col("related_quote_id").alias("quote_id")).where(F.col("quote_id").isNotNull())
+        .distinct()
+        .withColumn("_quoted", F.lit(1))
+    )
+    accounts = account_columns(blank_to_null(tables["account"])).select("account_id", "business_unit_id")
+    usd = _usd_contract_value(config)
+    has_quote = F.col("_quoted").isNotNull()
+    per_account = (
+        agr.join(quoted, "quote_id", "left")
+        .join(accounts, "account_id")
+        .groupBy("business_unit_id", "account_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.when(has_quote, 1).otherwise(0)).alias("nq"),
+            F.sum(usd).alias("usd"),
+            F.sum(F.when(has_quote, usd)).alias("usd_q"),
+        )
+    )
+    per_unit = per_account.groupBy("business_unit_id").agg(
+        F.sum("n").alias("agreements"), F.sum("nq").alias("quoted"), F.sum("usd").alias("usd"), F.sum("usd_q").alias("usd_q")
+    )
+    units = blank_to_null(tables["business_unit"].select("business_unit_id", "business_unit_name"))
+    total = F.coalesce(round_money("usd"), F.lit(0)).cast(VALUE_SUM_TYPE)
+    covered = F.coalesce(round_money("usd_q"), F.lit(0)).cast(VALUE_SUM_TYPE)
+    return units.join(per_unit, "business_unit_id", "left").select(
+        "business_unit_id",
+        "business_unit_name",
+        F.coalesce("agreements", F.lit(0)).cast("long").alias("agreements"),
+        F.coalesce("quoted", F.lit(0)).cast("long").alias("quoted_agreements"),
+        total.alias("monthly_value_usd"),
+        covered.alias("quoted_monthly_value_usd"),
+        percent_of("usd_q", "usd").alias("coverage_pct"),
+    )

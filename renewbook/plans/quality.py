@@ -113,7 +113,11 @@ def repeated_rows_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def agreement_rule_violations(agreement: DataFrame) -> DataFrame:
-    """One row per agreement row and basic data rule it breaks."""
+    """One row per agreement row and basic data rule it breaks, on values as stored.
+
+    '' is a value here, not a NULL: an empty currency is unknown and an empty
+    trial flag is nonstandard.
+    """
     c = F.col
     rules = [
         ("missing end", c("end_ts").isNull()),

@@ -1,0 +1,12 @@
+WITH r AS (
+-- @agreement_level_report
+),
+q AS (
+  SELECT account_code, count(*) AS n, sum(annualized_usd) AS cur, sum(annualized_renewal_usd) AS ren
+  FROM r WHERE annualized_renewal_usd IS NOT NULL AND annualized_usd IS NOT NULL
+  GROUP BY account_code
+)
+SELECT account_code, CAST(n AS BIGINT) AS quoted_rows, CAST(cur AS DECIMAL(30,2)) AS annualized_usd,
+       CAST(ren AS DECIMAL(30,2)) AS annualized_renewal_usd, CAST(ren - cur AS DECIMAL(30,2)) AS uplift_usd,
+       CAST(CASE WHEN cur <> 0 THEN sign((ren - cur) * cur) * ((2 * abs(CAST((ren - cur) * 100 AS HUGEINT) * 10000) + abs(CAST(cur * 100 AS HUGEINT))) // (2 * abs(CAST(cur * 100 AS HUGEINT)))) END / 100 AS DECIMAL(20,2)) AS uplift_pct
+FROM q

@@ -161,6 +161,14 @@ def product_value_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.product_value_summary(reports.product_level_rows(_tables(spark, folder), CONFIG))
 
 
+def renewal_uplift_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.renewal_uplift_by_account(_agreement_rows(spark, folder))
+
+
+def renewal_coverage_by_unit(spark: SparkSession, folder: str) -> DataFrame:
+    return book.renewal_coverage_by_unit(_tables(spark, folder), CONFIG)
+
+
 def contacts_missing_details(spark: SparkSession, folder: str) -> DataFrame:
     return audits.contacts_missing_details(_agreement_rows(spark, folder))
 
@@ -224,8 +232,7 @@ def repeated_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agreement_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
-    apply_required_conf(spark)
-    return quality.agreement_rule_violations(source_tables(spark, parquet_locations(folder))["agreement"])
+    return quality.agreement_rule_violations(_tables(spark, folder)["agreement"])
 
 
 # Single operators over whole tables ------------------------------------------------------------
