@@ -110,6 +110,32 @@ def agreement_side(tables: Tables, config: ReportConfig, all_units: bool = False
     return join_renewal_quote(side, _clean(tables, "renewal_quote"))
 
 
+def book_orders(tables: Tables, config: ReportConfig, all_units: bool = False) -> DataFrame:
+    """Distinct order ids of the live book of the unit(s)."""
+    ids = agreement_book(tables, config, all_units).select("order_id")
+    return ids.where(F.col("order_id").isNotNull()).distinct()
+
+
+def restrict_to_orders(items: DataFrame, orders: DataFrame, limit: int) -> DataFrame:
+    """Order lines of ``orders`` only, when that id set is small enough to broadcast.
+
+    The size is checked first (a bounded count).  Within ``limit`` ids the
+    lines are filtered by a broadcast semi-join on each scan partition, so
+    lines of other units are never shuffled.  Beyond it the lines pass
+    unchanged; the inner join to the agreements drops them later, after a
+    partial aggregation has shrunk them.
+    """
+    if limit and limit > 0 and orders.limit(limit + 1).count() <= limit:
+        return items.join(F.broadcast(orders), "order_id", "left_semi")
+    return items
+
+
+def book_order_lines(tables: Tables, config: ReportConfig, all_units: bool = False) -> DataFrame:
+    """order_item, narrowed to the live book's orders when that set is small."""
+    items = _clean(tables, "order_item")
+    return restrict_to_orders(items, book_orders(tables, config, all_units), config.broadcast_order_limit)
+
+
 def reported_products(product: DataFrame, config: ReportConfig) -> DataFrame:
     """Catalogue rows whose code is present and not excluded."""
     return blank_to_null(product.where(included_product_predicate(config.excluded_products))).select(*PRODUCT_COLUMNS)
@@ -122,7 +148,7 @@ def product_lines(tables: Tables, config: ReportConfig, side: DataFrame | None =
     checkpointed one shared by several reports of one run).
     """
     side = agreement_side(tables, config, all_units) if side is None else side
-    lines = side.join(order_line_columns(_clean(tables, "order_item")), "order_id")
+    lines = side.join(order_line_columns(book_order_lines(tables, config, all_units)), "order_id")
     lines = lines.join(reported_products(tables["product"], config), "product_id")
     lines = join_renewal_items(lines, _clean(tables, "renewal_item"))
     return with_line_measures(lines, config)
@@ -156,14 +182,14 @@ def with_line_measures(lines: DataFrame, config: ReportConfig) -> DataFrame:
     )
 
 
-def order_product_sums(tables: Tables, config: ReportConfig) -> DataFrame:
+def order_product_sums(tables: Tables, config: ReportConfig, all_units: bool = False) -> DataFrame:
     """Order lines summed per (order, product) for reported products.
 
     n_lines counts rows (copies included); sv sums line values, NULL when
     every value is NULL.  A product id held by several catalogue rows
     multiplies, exactly as the line join does.
     """
-    items = _clean(tables, "order_item").select(
+    items = book_order_lines(tables, config, all_units).select(
         "order_id", "product_id", line_value("extended_price", "quantity", "unit_price").alias("v")
     )
     sums = items.groupBy("order_id", "product_id").agg(
@@ -183,7 +209,7 @@ def quote_product_sums(tables: Tables) -> DataFrame:
     )
 
 
-def order_quote_values(tables: Tables, config: ReportConfig, pairs: DataFrame) -> DataFrame:
+def order_quote_values(tables: Tables, config: ReportConfig, pairs: DataFrame, all_units: bool = False) -> DataFrame:
     """Order and renewal values of each (order, quote) pair, as the line join would sum them.
 
     With m order lines and n quote lines of one product, the line join gives
@@ -191,7 +217,7 @@ def order_quote_values(tables: Tables, config: ReportConfig, pairs: DataFrame) -
     values m times.  The sums below reproduce that without building the rows.
     """
     matched = (
-        pairs.join(order_product_sums(tables, config), "order_id")
+        pairs.join(order_product_sums(tables, config, all_units), "order_id")
         .join(quote_product_sums(tables), ["renewal_quote_id", "product_id"], "left")
     )
     fan = F.coalesce(F.col("n_items"), F.lit(1))
@@ -216,7 +242,7 @@ def agreement_totals(
     """
     side = agreement_side(tables, config, all_units) if side is None else side
     pairs = side.select("order_id", "renewal_quote_id").distinct()
-    values = order_quote_values(tables, config, pairs).select(
+    values = order_quote_values(tables, config, pairs, all_units).select(
         F.col("order_id").alias("_oid"), F.col("renewal_quote_id").alias("_qid"), "sum_v", "sum_r", "n_rows"
     )
     joined = side.join(

@@ -37,3 +37,9 @@ def test_order_lines_are_read_with_only_needed_columns(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "order_item.parquet" in line]
     assert scans and all("last_upd_ts" not in s and "order_item_id" not in s for s in scans)
+
+
+def test_order_lines_are_narrowed_by_a_broadcast_semi_join(spark, data_dir):
+    plan = executed_plan(queries.agreement_level_report(spark, f"{data_dir}/sf0.001"))
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
