@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from renewbook.schemas import MAPPING_TABLE, SOURCE_SCHEMAS, SOURCE_TABLES
@@ -22,27 +21,29 @@ def parquet_locations(folder: str, tables=SOURCE_TABLES + (MAPPING_TABLE,)) -> d
     return {name: f"{base}/{name}.parquet" for name in tables}
 
 
-def _blank_as_null(name: str) -> Column:
-    return F.when(F.col(name) != F.lit(""), F.col(name)).alias(name)
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def blank_to_null(df: DataFrame) -> DataFrame:
     """Turn every '' in a string column into NULL; strings of spaces stay."""
-    return df.select(
-        [
-            _blank_as_null(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    exprs = [
+        f"CASE WHEN {_quoted(f.name)} <> '' THEN {_quoted(f.name)} END AS {_quoted(f.name)}"
+        if isinstance(f.dataType, T.StringType)
+        else _quoted(f.name)
+        for f in df.schema.fields
+    ]
+    return df.selectExpr(*exprs)
 
 
 def _read_declared(spark: SparkSession, location, schema: T.StructType, fmt: str) -> DataFrame:
-    if isinstance(location, DataFrame):
-        df = location
-    else:
-        df = spark.read.format(fmt).schema(schema).load(location)
-    # Select and cast to the declared schema, whatever the storage layout.
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if not isinstance(location, DataFrame):
+        # The reader applies the declared schema itself: names, order and types.
+        return spark.read.format(fmt).schema(schema).load(location)
+    # A loaded DataFrame (for example from JDBC) is cast to the declared schema.
+    return location.selectExpr(
+        *[f"CAST({_quoted(f.name)} AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in schema.fields]
+    )
 
 
 def read_raw_tables(
