@@ -220,8 +220,9 @@ def sorted_agreements(tables: Tables) -> DataFrame:
 
 
 def sorted_product_lines(tables: Tables, config: ReportConfig) -> DataFrame:
-    lines = product_lines(tables, config).select(*PRODUCT_SORT_KEYS, "agreement_label")
-    return with_sort_position(lines, PRODUCT_SORT_KEYS).select(*PRODUCT_SORT_KEYS, "agreement_label", "sort_position")
+    lines = product_lines(tables, config).select(*PRODUCT_SORT_KEYS, "agreement_label", "order_item_id", "renewal_item_id")
+    ranked = with_sort_position(lines, PRODUCT_SORT_KEYS, tie_breakers=("order_item_id", "renewal_item_id"))
+    return ranked.select(*PRODUCT_SORT_KEYS, "agreement_label", "sort_position")
 
 
 def core_product_flags(tables: Tables, config: ReportConfig) -> DataFrame:

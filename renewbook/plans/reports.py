@@ -33,6 +33,11 @@ from renewbook.schemas import (
     PRODUCT_LAYOUT,
 )
 
+# Rows equal on every report key may come in any order.  Ordering them by the
+# line ids too makes reruns identical and lets the range-partitioned sort
+# split a run of equal keys (one agreement's repeated lines) across tasks.
+LINE_TIE_BREAKERS: tuple[str, ...] = ("order_item_id", "renewal_item_id")
+
 AGREEMENT_VALUE_TYPE = "decimal(20,2)"
 LINE_VALUE_TYPE = "decimal(20,4)"
 
@@ -53,7 +58,7 @@ def product_level_rows(
 def report_product_level(tables: Tables, config: ReportConfig, side: DataFrame | None = None) -> DataFrame:
     """One row per surviving order line and renewal match, in report order."""
     lines = product_lines(tables, config, side)
-    return _ordered(lines, PRODUCT_SORT_KEYS).select(*PRODUCT_COLUMNS)
+    return _ordered(lines, PRODUCT_SORT_KEYS + LINE_TIE_BREAKERS).select(*PRODUCT_COLUMNS)
 
 
 def agreement_level_rows(
@@ -99,7 +104,8 @@ def report_agreement_all_units(tables: Tables, config: ReportConfig, side: DataF
 def report_product_all_units(tables: Tables, config: ReportConfig, side: DataFrame | None = None) -> DataFrame:
     """The product report of every named unit, tagged with its unit, in one job."""
     lines = product_lines(tables, config, side, all_units=True)
-    return _ordered(lines, ("business_unit_name",) + PRODUCT_SORT_KEYS).select(*UNIT_KEYS, *PRODUCT_COLUMNS)
+    keys = ("business_unit_name",) + PRODUCT_SORT_KEYS + LINE_TIE_BREAKERS
+    return _ordered(lines, keys).select(*UNIT_KEYS, *PRODUCT_COLUMNS)
 
 
 def report_product_with_core_flag(tables: Tables, config: ReportConfig, side: DataFrame | None = None) -> DataFrame:
@@ -110,7 +116,7 @@ def report_product_with_core_flag(tables: Tables, config: ReportConfig, side: Da
     flagged = lines.join(holders, ["account_id", "agreement_id"], "left").withColumn(
         "has_core_feature", F.coalesce(F.col("_holds"), F.lit("N"))
     )
-    return _ordered(flagged, PRODUCT_SORT_KEYS).select(*PRODUCT_COLUMNS, "has_core_feature")
+    return _ordered(flagged, PRODUCT_SORT_KEYS + LINE_TIE_BREAKERS).select(*PRODUCT_COLUMNS, "has_core_feature")
 
 
 def core_holders(lines: DataFrame, codes) -> DataFrame:
