@@ -18,20 +18,20 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The statement of ``name`` with every ``-- @other`` line expanded."""
     out = []
     for line in _read(name).splitlines():
         stripped = line.strip()
         if stripped.startswith("-- @"):
             other = stripped[4:].strip()
-            out.append(_read(other) if other == _SHARED else reference_sql(other))
+            out.append(_read(other) if other == _SHARED else duckdb_statement(other))
         else:
             out.append(line)
     return "\n".join(out)
 
 
-def available() -> list[str]:
+def statement_names() -> list[str]:
     return sorted(
         p.name[:-4]
         for p in resources.files(__package__).iterdir()

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-from renewbook.plans.reference_sql import reference_sql
+from renewbook.plans.statements import duckdb_statement
 
 TABLES = (
     "business_unit", "account", "sales_position", "contact", "product", "product_mapping",
@@ -42,7 +42,7 @@ def rows_of(records) -> Counter:
 def compare(spark_df, folder: str, name: str):
     """(spark multiset, duckdb multiset, spark columns, duckdb columns)."""
     con = duck(folder)
-    cur = con.execute(reference_sql(name))
+    cur = con.execute(duckdb_statement(name))
     expected_cols = [d[0] for d in cur.description]
     expected = rows_of(cur.fetchall())
     got = rows_of(spark_df.collect())

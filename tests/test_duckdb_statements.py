@@ -5,8 +5,8 @@ import os
 import pytest
 
 from renewbook import queries
-from renewbook.plans.reference_sql import available
-from tests.oracle import compare
+from renewbook.plans.statements import statement_names
+from tests.duckdb_check import compare
 
 FOLDERS = ("sf0.001", "sf0.01", "odd")
 
@@ -15,8 +15,8 @@ def _folders(data_dir):
     return [f"{data_dir}/{f}" for f in FOLDERS if os.path.isdir(f"{data_dir}/{f}")]
 
 
-@pytest.mark.parametrize("name", available())
-def test_query_matches_reference_sql(spark, data_dir, name):
+@pytest.mark.parametrize("name", statement_names())
+def test_query_matches_duckdb_statement(spark, data_dir, name):
     for folder in _folders(data_dir):
         df = getattr(queries, name)(spark, folder)
         got, expected, cols, expected_cols = compare(df, folder, name)

@@ -1,4 +1,4 @@
-"""Queries without a reference statement, checked against plain Python over the same tables."""
+"""Queries without a DuckDB statement, checked against plain Python over the same tables."""
 
 import datetime as dt
 import math

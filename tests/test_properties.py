@@ -16,6 +16,10 @@ from tests.builders import base_config, multiset, rows_copy, to_tables, ts
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
 
+def _seconds_of_day(t: dt.datetime) -> int:
+    return t.hour * 3600 + t.minute * 60 + t.second
+
+
 def exact_months(start: dt.datetime, end: dt.datetime) -> D:
     e = end + dt.timedelta(days=1)
     whole = 12 * (e.year - start.year) + e.month - start.month
@@ -24,8 +28,7 @@ def exact_months(start: dt.datetime, end: dt.datetime) -> D:
     if e.day == start.day or (last_e and last_b):
         frac = Fraction(0)
     else:
-        tod = lambda t: t.hour * 3600 + t.minute * 60 + t.second
-        frac = Fraction((e.day - start.day) * 86400 + tod(e) - tod(start), 31 * 86400)
+        frac = Fraction((e.day - start.day) * 86400 + _seconds_of_day(e) - _seconds_of_day(start), 31 * 86400)
     value = Fraction(whole) + frac
     return (D(value.numerator) / D(value.denominator)).quantize(D("0.1"), rounding=ROUND_HALF_UP) if value else D("0.0")
 
