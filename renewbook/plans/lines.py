@@ -122,8 +122,9 @@ def restrict_to_orders(items: DataFrame, orders: DataFrame, limit: int) -> DataF
     The size is checked first (a bounded count).  Within ``limit`` ids the
     lines are filtered by a broadcast semi-join on each scan partition, so
     lines of other units are never shuffled.  Beyond it the lines pass
-    unchanged; the inner join to the agreements drops them later, after a
-    partial aggregation has shrunk them.
+    unchanged here; on a large scan Spark's runtime Bloom filter, built from
+    the filtered agreement side, still drops most of them before the
+    shuffle, and the inner join to the agreements removes the rest.
     """
     if limit and limit > 0 and orders.limit(limit + 1).count() <= limit:
         return items.join(F.broadcast(orders), "order_id", "left_semi")

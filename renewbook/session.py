@@ -13,6 +13,9 @@ REQUIRED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Large scans joined to a selectively filtered side get a Bloom filter of
+    # that side's keys, so order lines of other units are dropped at the scan.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
 
 

@@ -43,3 +43,32 @@ def test_order_lines_are_narrowed_by_a_broadcast_semi_join(spark, data_dir):
     plan = executed_plan(queries.agreement_level_report(spark, f"{data_dir}/sf0.001"))
     semi = [line for line in plan.splitlines() if "LeftSemi" in line]
     assert semi and all("BroadcastHashJoin" in line for line in semi)
+
+
+def test_order_lines_get_a_runtime_bloom_filter_beyond_the_broadcast_limit(spark, data_dir):
+    # Without the broadcast id set, a large order_item scan is pruned by a Bloom
+    # filter of the live book's order ids.  The scan-size threshold is lowered so
+    # the small test tables count as large.
+    from renewbook import standard_config
+    from renewbook.plans import reports
+    from renewbook.session import apply_required_conf
+    from renewbook.sources import parquet_locations, read_raw_tables
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1",
+    }
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        apply_required_conf(spark)
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tables = read_raw_tables(spark, parquet_locations(f"{data_dir}/sf0.001"))
+        df = reports.report_product_level(tables, standard_config(broadcast_order_limit=0))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    pruned = [line for line in plan.splitlines() if "might_contain" in line and "order_id" in line]
+    assert pruned
