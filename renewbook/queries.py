@@ -51,6 +51,14 @@ def agreement_totals(spark: SparkSession, folder: str) -> DataFrame:
     return audits.agreement_totals_output(_agreement_totals(_tables(spark, folder), CONFIG))
 
 
+def labelled_agreement_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.labelled_agreement_sheet(reports.report_agreement_level(_tables(spark, folder), CONFIG))
+
+
+def labelled_product_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.labelled_product_sheet(reports.report_product_level(_tables(spark, folder), CONFIG))
+
+
 def strict_zero_term_failure(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_agreement_level(_tables(spark, folder), CONFIG.with_(strict=True))
 
