@@ -137,6 +137,18 @@ def book_order_lines(tables: Tables, config: ReportConfig, all_units: bool = Fal
     return restrict_to_orders(items, book_orders(tables, config, all_units), config.broadcast_order_limit)
 
 
+def book_quote_pairs(tables: Tables, config: ReportConfig, all_units: bool = False) -> DataFrame:
+    """Distinct (order, renewal quote) pairs of the live book of the unit(s).
+
+    A superset of the pairs of :func:`agreement_side`, built without its
+    owner, order and contact joins: values are computed per pair, and a pair
+    the side lacks simply finds no agreement row later.
+    """
+    book = agreement_book(tables, config, all_units).select("order_id", "quote_id")
+    pairs = join_renewal_quote(book, _clean(tables, "renewal_quote"))
+    return pairs.select("order_id", "renewal_quote_id").distinct()
+
+
 def reported_products(product: DataFrame, config: ReportConfig) -> DataFrame:
     """Catalogue rows whose code is present and not excluded."""
     return blank_to_null(product.where(included_product_predicate(config.excluded_products))).select(*PRODUCT_COLUMNS)
@@ -241,8 +253,12 @@ def agreement_totals(
     Returns the keys, order_value_sum, renewal_value_sum (unrounded, NULL
     when nothing non-NULL was summed) and lines (report lines in the group).
     """
-    side = agreement_side(tables, config, all_units) if side is None else side
-    pairs = side.select("order_id", "renewal_quote_id").distinct()
+    if side is None:
+        side = agreement_side(tables, config, all_units)
+        pairs = book_quote_pairs(tables, config, all_units)
+    else:
+        # A given side is usually a checkpointed snapshot, cheap to read again.
+        pairs = side.select("order_id", "renewal_quote_id").distinct()
     values = order_quote_values(tables, config, pairs, all_units).select(
         F.col("order_id").alias("_oid"), F.col("renewal_quote_id").alias("_qid"), "sum_v", "sum_r", "n_rows"
     )
