@@ -1,0 +1,17 @@
+"""Intermediate tables in the shared folder, so that lost executors cost no recomputation."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from renewbook.session import fresh_folder
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written as Parquet below ``spark.checkpoint.dir`` and read again.
+
+    That cuts the lineage, and Spark knows the size of what it reads.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
