@@ -28,7 +28,7 @@ from renewbook.llm.arrays import list_array, mix64, run_hashes, runs, text_slice
 from renewbook.llm.components import connected_components
 from renewbook.llm.staging import staged
 
-SKETCH_SIZE = 32
+SKETCH_SIZE = 64
 # Chance that a pair right at the threshold shares fewer sketch hashes than asked for.
 MISSED = 1e-6
 # A star with more hashes than this is compared in several blocks.
@@ -65,7 +65,7 @@ def shingle_hashes(texts: list[str | None], words: int) -> list[np.ndarray]:
     return found
 
 
-def least_shared(size: int = SKETCH_SIZE, similarity: float = 0.8, missed: float = MISSED) -> int:
+def least_shared(size: int, similarity: float = 0.8, missed: float = MISSED) -> int:
     """Hashes that the sketches of a pair at the threshold share, but for a chance of ``missed``."""
     shared, chance = 0, 0.0
     while True:
@@ -174,9 +174,8 @@ def _compare(stars: DataFrame, members: DataFrame, similarity: float, sketched:
     two blocks meet in one task row together with the centre, so a task holds two
     blocks however large the star is.
     """
-    sized = stars.join(members.select("id", "n"), "id")
-    weight = F.least(F.col("n"), F.lit(SKETCH_SIZE)) if sketched else F.col("n")
-    blocks = sized.groupBy("centre").agg(F.ceil(F.sum(weight) / BLOCK_HASHES).cast("int").alias("blocks"))
+    sized = stars.withColumn("n", F.lit(SKETCH_SIZE)) if sketched else stars.join(members.select("id", "n"), "id")
+    blocks = sized.groupBy("centre").agg(F.ceil(F.sum("n") / BLOCK_HASHES).cast("int").alias("blocks"))
     placed = stars.join(blocks, "centre").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     centre_everywhere = F.flatten(F.transform(every, lambda i: F.transform(F.sequence(i, F.col("blocks") - 1), lambda j: F.struct(i.alias("i"), j.alias("j")))))
@@ -247,6 +246,6 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     merged = connected_components(links).withColumnRenamed("node", "id")
     of_set = sets.select("set_id", "id").join(merged, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
-    found = rows.join(of_set, "set_id", "left").groupBy("id", *[]).agg(F.max("n_shingles").alias("n_shingles"), F.min("component").alias("component"))
+    found = rows.join(of_set, "set_id", "left").groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.min("component").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("id"))
     return found.select(F.col("id").alias(key), "n_shingles", component.alias("component_id")).withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))
