@@ -22,11 +22,11 @@ KEY_RANGES = 4096
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than space and tab to carriage return; 0 for null."""
-    spaced = F.translate(text, "\t\n\x0b\f\r", "     ")
-    # A word begins at a non-space after a space: count those pairs by what shortening removes.
-    joined = F.regexp_replace(F.concat(F.lit(" "), spaced), " +", " ")
-    trimmed = F.rtrim(joined)
-    return F.coalesce((F.length(trimmed) - F.length(F.translate(trimmed, " ", ""))).cast("long"), F.lit(0).cast("long"))
+    spaces = list(" \t\n\x0b\f\r")
+    # Splitting gives an empty piece where the text begins or ends with a space.
+    pieces = F.size(F.split(text, "[ \\t-\\r]+"))
+    edges = F.substring(text, 1, 1).isin(spaces).cast("int") + F.substring(text, -1, 1).isin(spaces).cast("int")
+    return F.when(F.length(text) > 0, pieces - edges).otherwise(0).cast("long")
 
 
 def source_targets(

@@ -90,7 +90,11 @@ def write_token_shards(
 
     cut = pieces.select(
         "key", "piece", F.arrow_udf(slot, "long")("sequence").alias("slot"), (begin % record_bytes).alias("at"),
-        F.substring("tokens", (begin - F.col("start") + 1).cast("int"), n_bytes).alias("bytes"),
+        F.concat(
+            F.substring("tokens", (begin - F.col("start") + 1).cast("int"), n_bytes),
+            F.when(end == total, F.lit(bytes(-total % record_bytes))).otherwise(F.lit(b"")),  # fills the stream's last record
+        ).alias("bytes"),
+        n_bytes.cast("long").alias("n_bytes"),
     ).withColumn("shard", F.floor(F.col("slot") / shard_records))
     shards = max(1, -(-records // shard_records))
     dealt = cut.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot", "at")
@@ -105,7 +109,6 @@ def write_token_shards(
             digest.update(data)
 
         def finish() -> Iterator[pa.RecordBatch]:
-            put(b"\0" * (-filled % record_bytes))
             out.close()
             store.move(temporary, f"{root}/shard-{shard:08d}.bin")
             table = pa.Table.from_batches(held)
@@ -131,7 +134,7 @@ def write_token_shards(
                 position = filled + np.cumsum(sizes) - sizes
                 filled += int(sizes.sum())
                 held.append(pa.RecordBatch.from_arrays(
-                    [some.column("key"), some.column("piece"), some.column("slot"), some.column("shard"), pa.array(position, pa.int64()), pa.array(sizes, pa.int64())],
+                    [some.column("key"), some.column("piece"), some.column("slot"), some.column("shard"), pa.array(position, pa.int64()), some.column("n_bytes")],
                     ["key", "piece", "slot", "shard", "position", "n_bytes"],
                 ))
         if out:

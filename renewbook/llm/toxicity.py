@@ -79,7 +79,7 @@ def fit_severity_model(
     """
     n_grades = max(grades, default=0) + 1
     if n_grades < 2 or min(grades) == max(grades):
-        return SeverityModel({}, (np.inf,) * max(1, n_grades - 1))
+        return SeverityModel({}, ())
     words = [features(t) for t in texts]
     df = Counter(w for own in words for w in own)
     vocabulary = sorted(w for w, n in df.items() if n >= least_documents)
