@@ -34,9 +34,6 @@ class ReportConfig:
     fx_rates       (currency, rate) pairs; other currencies convert at
                    ``default_rate``.
     strict         raise on a zero term instead of returning NULL.
-    broadcast_order_limit  most distinct order ids of the live book that are
-                   broadcast to filter order lines before they are shuffled;
-                   above it the filter is skipped (0 turns it off).
     """
 
     as_of: dt.datetime
@@ -47,7 +44,6 @@ class ReportConfig:
     default_rate: Decimal = Decimal("1")
     strict: bool = False
     core_products: tuple[str, ...] = field(default=STANDARD_CORE_PRODUCTS)
-    broadcast_order_limit: int = 1_000_000
 
     def __post_init__(self) -> None:
         if any(code is None for code in self.excluded_products):

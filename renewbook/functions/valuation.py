@@ -70,10 +70,11 @@ def term_months(start, end) -> Column:
     """Term length in months, counting the end day, to one decimal.
 
     The end is the last day of the term, inclusive, so one day is added
-    before measuring.  NULL when either timestamp is NULL.
+    before measuring.  NULL when either timestamp is NULL, and for a term too
+    long for the column (from 10,000 months), as an end in the year 9999 gives.
     """
     end_excl = _col(end) + F.expr("INTERVAL 1 DAY")
-    return F.round(months_between_exact(end_excl, _col(start)), 1).cast(TERM_TYPE)
+    return F.round(months_between_exact(end_excl, _col(start)), 1).try_cast(TERM_TYPE)
 
 
 def line_value(extended_price, quantity, unit_price) -> Column:

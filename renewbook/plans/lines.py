@@ -110,33 +110,6 @@ def agreement_side(tables: Tables, config: ReportConfig, all_units: bool = False
     return join_renewal_quote(side, _clean(tables, "renewal_quote"))
 
 
-def book_orders(tables: Tables, config: ReportConfig, all_units: bool = False) -> DataFrame:
-    """Distinct order ids of the live book of the unit(s)."""
-    ids = agreement_book(tables, config, all_units).select("order_id")
-    return ids.where(F.col("order_id").isNotNull()).distinct()
-
-
-def restrict_to_orders(items: DataFrame, orders: DataFrame, limit: int) -> DataFrame:
-    """Order lines of ``orders`` only, when that id set is small enough to broadcast.
-
-    The size is checked first (a bounded count).  Within ``limit`` ids the
-    lines are filtered by a broadcast semi-join on each scan partition, so
-    lines of other units are never shuffled.  Beyond it the lines pass
-    unchanged here; on a large scan Spark's runtime Bloom filter, built from
-    the filtered agreement side, still drops most of them before the
-    shuffle, and the inner join to the agreements removes the rest.
-    """
-    if limit and limit > 0 and orders.limit(limit + 1).count() <= limit:
-        return items.join(F.broadcast(orders), "order_id", "left_semi")
-    return items
-
-
-def book_order_lines(tables: Tables, config: ReportConfig, all_units: bool = False) -> DataFrame:
-    """order_item, narrowed to the live book's orders when that set is small."""
-    items = _clean(tables, "order_item")
-    return restrict_to_orders(items, book_orders(tables, config, all_units), config.broadcast_order_limit)
-
-
 def book_quote_pairs(tables: Tables, config: ReportConfig, all_units: bool = False) -> DataFrame:
     """Distinct (order, renewal quote) pairs of the live book of the unit(s).
 
@@ -161,12 +134,28 @@ def product_lines(tables: Tables, config: ReportConfig, side: DataFrame | None =
     checkpointed one shared by several reports of one run).
     """
     side = agreement_side(tables, config, all_units) if side is None else side
-    lines = side.join(order_line_columns(book_order_lines(tables, config, all_units)), "order_id")
+    lines = side.join(order_line_columns(_clean(tables, "order_item")), "order_id")
     lines = lines.join(reported_products(tables["product"], config), "product_id")
     lines = join_renewal_items(lines, _clean(tables, "renewal_item"))
     return with_line_measures(lines, config)
 
 
+def core_orders(tables: Tables, config: ReportConfig) -> DataFrame:
+    """Distinct order ids with a reported line of a core product.
+
+    An agreement's other joins keep or drop all its lines together, so its
+    order alone tells whether it holds a core product.
+    """
+    core = reported_products(tables["product"], config).where(F.col("product_code").isin(list(config.core_products)))
+    return _clean(tables, "order_item").select("order_id", "product_id").join(core.select("product_id"), "product_id").select("order_id").distinct()
+
+
+def with_core_flag(lines: DataFrame, orders: DataFrame, flag: str) -> DataFrame:
+    """The lines with ``flag``: 'Y' where the line's order is among ``orders``, else 'N'."""
+    held = lines.join(orders.withColumn("_holds", F.lit("Y")), "order_id", "left")
+    return held.select(*lines.columns, F.coalesce("_holds", F.lit("N")).alias(flag))
+
+
 def with_line_measures(lines: DataFrame, config: ReportConfig) -> DataFrame:
     """Add the label, terms and the per-line values in billing currency and USD."""
     v = line_value("extended_price", "quantity", "unit_price")
@@ -195,14 +184,14 @@ def with_line_measures(lines: DataFrame, config: ReportConfig) -> DataFrame:
     )
 
 
-def order_product_sums(tables: Tables, config: ReportConfig, all_units: bool = False) -> DataFrame:
+def order_product_sums(tables: Tables, config: ReportConfig) -> DataFrame:
     """Order lines summed per (order, product) for reported products.
 
     n_lines counts rows (copies included); sv sums line values, NULL when
     every value is NULL.  A product id held by several catalogue rows
     multiplies, exactly as the line join does.
     """
-    items = book_order_lines(tables, config, all_units).select(
+    items = _clean(tables, "order_item").select(
         "order_id", "product_id", line_value("extended_price", "quantity", "unit_price").alias("v")
     )
     sums = items.groupBy("order_id", "product_id").agg(
@@ -222,7 +211,7 @@ def quote_product_sums(tables: Tables) -> DataFrame:
     )
 
 
-def order_quote_values(tables: Tables, config: ReportConfig, pairs: DataFrame, all_units: bool = False) -> DataFrame:
+def order_quote_values(tables: Tables, config: ReportConfig, pairs: DataFrame) -> DataFrame:
     """Order and renewal values of each (order, quote) pair, as the line join would sum them.
 
     With m order lines and n quote lines of one product, the line join gives
@@ -230,7 +219,7 @@ def order_quote_values(tables: Tables, config: ReportConfig, pairs: DataFrame, a
     values m times.  The sums below reproduce that without building the rows.
     """
     matched = (
-        pairs.join(order_product_sums(tables, config, all_units), "order_id")
+        pairs.join(order_product_sums(tables, config), "order_id")
         .join(quote_product_sums(tables), ["renewal_quote_id", "product_id"], "left")
     )
     fan = F.coalesce(F.col("n_items"), F.lit(1))
@@ -259,7 +248,7 @@ def agreement_totals(
     else:
         # A given side is usually a checkpointed snapshot, cheap to read again.
         pairs = side.select("order_id", "renewal_quote_id").distinct()
-    values = order_quote_values(tables, config, pairs, all_units).select(
+    values = order_quote_values(tables, config, pairs).select(
         F.col("order_id").alias("_oid"), F.col("renewal_quote_id").alias("_qid"), "sum_v", "sum_r", "n_rows"
     )
     joined = side.join(

@@ -37,7 +37,7 @@ from renewbook.operators.joins import (
     order_line_columns,
 )
 from renewbook.operators.sorts import AGREEMENT_SORT_KEYS, PRODUCT_SORT_KEYS, with_sort_position
-from renewbook.plans.lines import Tables, product_lines
+from renewbook.plans.lines import core_orders, with_core_flag, Tables, product_lines
 from renewbook.sources.tables import blank_to_null
 
 
@@ -226,8 +226,5 @@ def sorted_product_lines(tables: Tables, config: ReportConfig) -> DataFrame:
 
 
 def core_product_flags(tables: Tables, config: ReportConfig) -> DataFrame:
-    from renewbook.operators.windows import window_has_product
-
-    lines = product_lines(tables, config).select("account_id", "agreement_id", "order_item_id", "product_code")
-    flagged = window_has_product(lines, config.core_products)
-    return flagged.select("agreement_id", "order_item_id", "product_code", "has_core_product")
+    lines = product_lines(tables, config).select("order_id", "agreement_id", "order_item_id", "product_code")
+    return with_core_flag(lines, core_orders(tables, config), "has_core_product").drop("order_id")

@@ -20,9 +20,10 @@ from renewbook.operators.sorts import AGREEMENT_SORT_KEYS, PRODUCT_SORT_KEYS
 from renewbook.plans.lines import (
     UNIT_KEYS,
     Tables,
-    agreement_side,
     agreement_totals,
+    core_orders,
     product_lines,
+    with_core_flag,
 )
 from renewbook.schemas import (
     AGREEMENT_COLUMNS,
@@ -110,25 +111,10 @@ def report_product_all_units(tables: Tables, config: ReportConfig, side: DataFra
 
 def report_product_with_core_flag(tables: Tables, config: ReportConfig, side: DataFrame | None = None) -> DataFrame:
     """The product report with a 39th column: does the line's agreement hold a core product?"""
-    side = agreement_side(tables, config) if side is None else side
-    lines = product_lines(tables, config, side)
-    holders = core_holders(lines, config.core_products)
-    flagged = lines.join(holders, ["account_id", "agreement_id"], "left").withColumn(
-        "has_core_feature", F.coalesce(F.col("_holds"), F.lit("N"))
-    )
+    flagged = with_core_flag(product_lines(tables, config, side), core_orders(tables, config), "has_core_feature")
     return _ordered(flagged, PRODUCT_SORT_KEYS + LINE_TIE_BREAKERS).select(*PRODUCT_COLUMNS, "has_core_feature")
 
 
-def core_holders(lines: DataFrame, codes) -> DataFrame:
-    """(account_id, agreement_id) pairs with a surviving line of a core product."""
-    return (
-        lines.where(F.col("product_code").isin(list(codes)))
-        .select("account_id", "agreement_id")
-        .distinct()
-        .withColumn("_holds", F.lit("Y"))
-    )
-
-
 def display_view(report: DataFrame) -> DataFrame:
     """Dates as 'dd-MMM-yy' and money as accounting text; other columns unchanged."""
     cols = []

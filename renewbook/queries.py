@@ -15,12 +15,13 @@ from renewbook.config import standard_config
 from renewbook.operators.aggregates import agg_column_widths
 from renewbook.plans import audits, book, operator_views as views, quality, reports, summaries
 from renewbook.plans.lines import agreement_totals as _agreement_totals
-from renewbook.plans.publish import bundle_counts, bundle_schema, publish_report_bundle
+from renewbook.plans.publish import bundle_counts, bundle_schema, csv_field_counts, publish_dated_csv, publish_report_bundle
 from renewbook.schemas import AGREEMENT_LAYOUT, AGREEMENT_SHEET, MAPPING_TABLE, PRODUCT_LAYOUT, PRODUCT_SHEET
-from renewbook.session import apply_required_conf, fresh_folder
+from renewbook.session import apply_required_conf, standing_folder
 from renewbook.sources.mapping import source_mapping_parquet
 from renewbook.sources.tables import parquet_locations, read_raw_tables, source_tables
 from renewbook.streaming import jobs as streams
+from renewbook.streaming.common import stream_folder
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -98,21 +99,28 @@ def column_widths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def renewal_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    root = fresh_folder(spark, "bundles")
-    tables = source_tables(spark, parquet_locations(folder))
+    root = standing_folder(spark, "bundles", folder)
+    tables = _tables(spark, folder)
     mapping = source_mapping_parquet(spark, parquet_locations(folder)[MAPPING_TABLE])
     publish_report_bundle(tables, mapping, CONFIG, root)
     return bundle_counts(spark, root, CONFIG.run_stamp)
 
 
 def report_bundle_publish(spark: SparkSession, folder: str) -> DataFrame:
-    root = fresh_folder(spark, "bundles")
-    tables = source_tables(spark, parquet_locations(folder))
+    root = standing_folder(spark, "bundles", folder)
+    tables = _tables(spark, folder)
     mapping = source_mapping_parquet(spark, parquet_locations(folder)[MAPPING_TABLE])
     publish_report_bundle(tables, mapping, CONFIG, root)
     return bundle_schema(spark, root, CONFIG.run_stamp)
 
 
+def dated_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Both reports as dated CSV files; returns what was read back from them."""
+    root = standing_folder(spark, "csv_exports", folder)
+    publish_dated_csv(_tables(spark, folder), CONFIG, root)
+    return csv_field_counts(spark, root, CONFIG.run_stamp)
+
+
 def typed_source_load(spark: SparkSession, folder: str) -> DataFrame:
     apply_required_conf(spark)
     return quality.typed_source_load(source_tables(spark, parquet_locations(folder)))
@@ -170,7 +178,7 @@ def product_value_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def renewal_uplift_by_account(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.renewal_uplift_by_account(_agreement_rows(spark, folder))
+    return summaries.renewal_uplift_by_account(_tables(spark, folder), CONFIG)
 
 
 def renewal_coverage_by_unit(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +347,7 @@ def sort_product_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     apply_required_conf(spark)
-    work = fresh_folder(spark, "streams/order_totals")
+    work = stream_folder(spark, "streams/order_totals", parquet_locations(folder)["order_item"])
     return streams.stream_order_totals(
         spark, parquet_locations(folder)["order_item"], f"{work}/checkpoint", f"{work}/state"
     )
@@ -347,7 +355,7 @@ def stream_order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_active_book(spark: SparkSession, folder: str) -> DataFrame:
     tables = _tables(spark, folder)
-    work = fresh_folder(spark, "streams/active_book")
+    work = stream_folder(spark, "streams/active_book", parquet_locations(folder)["agreement"])
     return streams.stream_active_book(
         spark, parquet_locations(folder)["agreement"], tables, CONFIG, f"{work}/checkpoint", f"{work}/state"
     )
@@ -355,7 +363,7 @@ def stream_active_book(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_product_level(spark: SparkSession, folder: str) -> DataFrame:
     tables = _tables(spark, folder)
-    work = fresh_folder(spark, "streams/product_level")
+    work = stream_folder(spark, "streams/product_level", parquet_locations(folder)["order_item"])
     return streams.stream_product_level(
         spark, parquet_locations(folder)["order_item"], tables, CONFIG, f"{work}/checkpoint", f"{work}/report"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,8 @@ REQUIRED_CONF: dict[str, str] = {
     # Large scans joined to a selectively filtered side get a Bloom filter of
     # that side's keys, so order lines of other units are dropped at the scan.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Streams keep a value for every order; RocksDB holds them outside the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -46,3 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def standing_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder below the checkpoint root that every run of a job over ``source`` shares."""
+    return f"{checkpoint_root(spark)}/{purpose}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

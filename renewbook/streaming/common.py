@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from renewbook.session import standing_folder
+
 
 def _fs_path(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,6 +28,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def stream_folder(spark: SparkSession, purpose: str, location: str) -> str:
+    """Where a stream over ``location`` keeps its checkpoint and output, so a later run goes on from there.
+
+    A location that is one file is a finished input: replaced by another file,
+    it starts a stream of its own.
+    """
+    jpath, fs = _fs_path(spark, location)
+    status = fs.getFileStatus(jpath)
+    version = f"@{status.getModificationTime()}-{status.getLen()}" if status.isFile() else ""
+    return standing_folder(spark, purpose, location + version)
+
+
 def read_stream(spark: SparkSession, location: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a folder, or one Parquet file, with a declared schema."""
     jpath, fs = _fs_path(spark, location)

@@ -118,7 +118,8 @@ def stream_product_level(
     items = order_line_columns(
         read_stream(spark, order_item_location, SOURCE_SCHEMAS["order_item"], max_files_per_trigger)
     )
-    side = agreement_side(tables, config)
+    # Staged once a run, so a micro-batch reads these instead of joining all tables again.
+    side = agreement_side(tables, config).checkpoint(eager=True)
     lines = items.join(side, "order_id").join(reported_products(tables["product"], config), "product_id")
     lines = with_line_measures(join_renewal_items(lines, blank_to_null(tables["renewal_item"])), config)
     rows = lines.select(*PRODUCT_COLUMNS)

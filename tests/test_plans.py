@@ -3,6 +3,7 @@
 import pytest
 
 from renewbook import queries
+from renewbook.plans import reports
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -39,10 +40,16 @@ def test_order_lines_are_read_with_only_needed_columns(spark, data_dir):
     assert scans and all("last_upd_ts" not in s and "order_item_id" not in s for s in scans)
 
 
-def test_order_lines_are_narrowed_by_a_broadcast_semi_join(spark, data_dir):
-    plan = executed_plan(queries.agreement_level_report(spark, f"{data_dir}/sf0.001"))
-    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
-    assert semi and all("BroadcastHashJoin" in line for line in semi)
+def test_building_a_report_runs_no_job(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    queries.product_level_report(spark, folder)
+    spark.sparkContext.setJobGroup("build", "building reports")
+    tables = queries._tables(spark, folder)
+    read = len(spark.sparkContext.statusTracker().getJobIdsForGroup("build"))
+    for build in (reports.report_product_level, reports.report_agreement_level):
+        build(tables, queries.CONFIG)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("build")) == read
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_order_lines_get_a_runtime_bloom_filter_beyond_the_broadcast_limit(spark, data_dir):
@@ -65,7 +72,7 @@ def test_order_lines_get_a_runtime_bloom_filter_beyond_the_broadcast_limit(spark
         for k, v in settings.items():
             spark.conf.set(k, v)
         tables = read_raw_tables(spark, parquet_locations(f"{data_dir}/sf0.001"))
-        df = reports.report_product_level(tables, standard_config(broadcast_order_limit=0))
+        df = reports.report_product_level(tables, standard_config())
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in saved.items():

@@ -120,17 +120,3 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     cfg = queries.CONFIG
     for build in (reports.report_product_level, reports.report_agreement_level):
         assert multiset(build(few, cfg).collect()) == multiset(build(many, cfg).collect())
-
-
-def test_order_prefilter_does_not_change_results(spark, data_dir):
-    from renewbook import queries
-    from renewbook.plans import reports
-
-    tables = queries._tables(spark, f"{data_dir}/odd")
-    with_filter = queries.CONFIG
-    without = with_filter.with_(broadcast_order_limit=0)
-    tiny = with_filter.with_(broadcast_order_limit=3)
-    for build in (reports.report_product_level, reports.report_agreement_level, reports.report_agreement_all_units):
-        expected = multiset(build(tables, without).collect())
-        assert multiset(build(tables, with_filter).collect()) == expected
-        assert multiset(build(tables, tiny).collect()) == expected
