@@ -9,6 +9,7 @@ the expected severity, the sum of those probabilities.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -57,19 +58,22 @@ def grade_by_density(texts: Sequence[str], toxic: Sequence[int]) -> list[int]:
     text; a toxic text with more marked words than the median toxic text that
     has any gets grade 2.
     """
-    seen = [Counter(w[: STEMS[0]] for w in _WORD.findall(t.lower())) for t in texts]
+
+    def stems(text: str) -> Iterator[str]:
+        return (w[: STEMS[0]] for w in _WORD.findall(text.lower()))
+
     bad, good = Counter(), Counter()
-    for words, label in zip(seen, toxic, strict=True):
-        (bad if label else good).update(words.keys())
+    for text, label in zip(texts, toxic, strict=True):
+        (bad if label else good).update(set(stems(text)))
     n_bad, n_good = max(1, sum(map(bool, toxic))), max(1, len(toxic) - sum(map(bool, toxic)))
     marked = {w for w, n in bad.items() if n >= 5 and n / n_bad > 10 * (good[w] + 1) / n_good}
-    hits = [sum(words[w] for w in marked.intersection(words)) for words in seen]
+    hits = [sum(w in marked for w in stems(t)) if label else 0 for t, label in zip(texts, toxic, strict=True)]
     middle = np.median([h for h, label in zip(hits, toxic, strict=True) if label and h] or [0])
     return [int(bool(label)) + int(bool(label) and h > middle) for h, label in zip(hits, toxic, strict=True)]
 
 
 def fit_severity_model(
-    texts: Sequence[str], grades: Sequence[int], least_documents: int = 5, penalty: float = 7e-4, rounds: int = 400
+    texts: Sequence[str], grades: Sequence[int], least_documents: int = 5, penalty: float = 7e-4, rounds: int = 250
 ) -> SeverityModel:
     """Proximal gradient descent on the ordinal likelihood with an L1 penalty.
 
@@ -80,14 +84,22 @@ def fit_severity_model(
     n_grades = max(grades, default=0) + 1
     if n_grades < 2 or min(grades) == max(grades):
         return SeverityModel({}, ())
-    words = [features(t) for t in texts]
-    df = Counter(w for own in words for w in own)
-    vocabulary = sorted(w for w, n in df.items() if n >= least_documents)
-    column = {w: i for i, w in enumerate(vocabulary)}
-    lengths = [len(own & column.keys()) for own in words]
-    row = np.repeat(np.arange(len(words)), lengths)
-    col = np.fromiter((column[w] for own in words for w in own if w in column), np.int64, int(sum(lengths)))
-    y, n = np.asarray(grades), len(words)
+    # Most features occur once.  Counting by a short hash first keeps them out of memory.
+    seen = np.zeros(1 << 22, np.int32)
+    for text in texts:
+        np.add.at(seen, [zlib.crc32(f.encode()) & len(seen) - 1 for f in features(text)], 1)
+    column: dict[str, int] = {}
+    held = []
+    for text in texts:
+        own = [f for f in sorted(features(text)) if seen[zlib.crc32(f.encode()) & len(seen) - 1] >= least_documents]
+        held.append(np.array([column.setdefault(f, len(column)) for f in own], np.int32))
+    vocabulary = list(column)
+    row = np.repeat(np.arange(len(held), dtype=np.int32), [len(h) for h in held])
+    col = np.concatenate(held)
+    # A hash may be shared: features of too few documents go now.
+    enough = np.bincount(col, minlength=len(vocabulary))[col] >= least_documents
+    row, col = row[enough], col[enough]
+    y, n = np.asarray(grades), len(texts)
     above = y[:, None] > np.arange(n_grades - 1)  # documents x thresholds
     base = np.clip(above.mean(0), 1 / (2 * n), 1 - 1 / (2 * n))
     theta = np.log((1 - base) / base)
@@ -123,7 +135,7 @@ def fit_severity_model(
 
 
 def train_severity_model(
-    documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", labelled_rows: int = 6000
+    documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", labelled_rows: int = 4000
 ) -> SeverityModel:
     """Fit on about ``labelled_rows`` labelled documents, taken evenly by a hash of their key.
 
