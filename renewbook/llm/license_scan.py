@@ -68,8 +68,8 @@ def canonical_text(text: Column) -> Column:
 
 
 def text_digest(text: Column) -> Column:
-    """SHA-256 of the canonical text; null if nothing is left of it."""
-    return F.sha2(F.nullif(canonical_text(text), F.lit("")), 256)
+    """SHA-256 of the canonical text."""
+    return F.sha2(canonical_text(text), 256)
 
 
 def known_digests(spark: SparkSession, texts: Mapping[str, tuple[str, ...]] = KNOWN_TEXTS) -> DataFrame:
