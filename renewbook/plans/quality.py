@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,12 +43,13 @@ def source_validation(tables: Mapping[str, DataFrame], links=LINKS) -> DataFrame
             tables[parent].select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull())
             .distinct().withColumn("_held", F.lit(True))
         )
-        rows = tables[child].select(F.col(column).alias("_k")).join(keys, "_k", "left")
+        # Counted per key before the join, so a frequent key is one row in it.
+        counts = tables[child].groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("n")).join(keys, "_k", "left")
         frames.append(
-            rows.agg(
-                F.count(F.lit(1)).alias("child_rows"),
-                F.sum(F.when(F.col("_k").isNull(), 1).otherwise(0)).alias("null_keys"),
-                F.sum(F.when(F.col("_k").isNotNull() & F.col("_held").isNull(), 1).otherwise(0)).alias("orphan_rows"),
+            counts.agg(
+                F.sum("n").alias("child_rows"),
+                F.sum(F.when(F.col("_k").isNull(), F.col("n"))).alias("null_keys"),
+                F.sum(F.when(F.col("_k").isNotNull() & F.col("_held").isNull(), F.col("n"))).alias("orphan_rows"),
             ).select(
                 F.lit(f"{child}.{column}->{parent}.{parent_column}").alias("relation"),
                 *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("child_rows", "null_keys", "orphan_rows")],
@@ -57,38 +58,46 @@ def source_validation(tables: Mapping[str, DataFrame], links=LINKS) -> DataFrame
     return _union(frames)
 
 
-def _profile_table(name: str, df: DataFrame) -> DataFrame:
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs.append(F.count(c).alias(f"n{i}"))
-        blank = F.sum(F.when(c == F.lit(""), 1).otherwise(0)) if isinstance(f.dataType, T.StringType) else F.lit(0)
-        aggs.append(blank.alias(f"b{i}"))
-        aggs.append(F.countDistinct(c).alias(f"d{i}"))
-    wide = df.agg(*aggs)
+# Exact distinct counts of several columns at once copy every row once per column.
+DISTINCT_COLUMNS_AT_ONCE = 3
+PROFILE_COUNTS = ("rows", "null_count", "blank_count", "distinct_count")
+
+
+def _profile_rows(name: str, df: DataFrame, counts: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """One aggregation of ``df`` as a row per column, with 0 for the counts it does not take."""
+    columns = list(counts)
+    wide = df.agg(*[value.alias(f"{kind}{i}") for i, c in enumerate(columns) for kind, value in counts[c].items()])
     entries = [
         F.struct(
-            F.lit(f.name).alias("column_name"),
-            (F.col("_rows") - F.col(f"n{i}")).alias("null_count"),
-            F.coalesce(F.col(f"b{i}"), F.lit(0)).alias("blank_count"),
-            F.col(f"d{i}").alias("distinct_count"),
+            F.lit(c).alias("column_name"),
+            *[(F.coalesce(F.col(f"{kind}{i}"), F.lit(0)) if kind in counts[c] else F.lit(0)).cast("long").alias(kind) for kind in PROFILE_COUNTS],
         )
-        for i, f in enumerate(fields)
+        for i, c in enumerate(columns)
     ]
-    return wide.select(F.lit(name).alias("table_name"), F.col("_rows").alias("rows"), F.explode(F.array(*entries)).alias("e")).select(
-        "table_name",
-        "e.column_name",
-        F.col("rows").cast("long"),
-        F.col("e.null_count").cast("long").alias("null_count"),
-        F.col("e.blank_count").cast("long").alias("blank_count"),
-        F.col("e.distinct_count").cast("long").alias("distinct_count"),
-    )
+    return wide.select(F.lit(name).alias("table_name"), F.inline(F.array(*entries)))
+
+
+def _profile_table(name: str, df: DataFrame) -> list[DataFrame]:
+    """Rows, NULLs and blanks in one pass; distinct values in passes over a few columns each."""
+    plain = {
+        f.name: {
+            "rows": F.count(F.lit(1)),
+            "null_count": F.count_if(F.col(f.name).isNull()),
+            "blank_count": F.count_if(F.col(f.name) == "") if isinstance(f.dataType, T.StringType) else F.lit(0),
+        }
+        for f in df.schema.fields
+    }
+    passes = [_profile_rows(name, df, plain)]
+    for at in range(0, len(df.columns), DISTINCT_COLUMNS_AT_ONCE):
+        some = df.columns[at : at + DISTINCT_COLUMNS_AT_ONCE]
+        passes.append(_profile_rows(name, df, {c: {"distinct_count": F.countDistinct(F.col(c))} for c in some}))
+    return passes
 
 
 def source_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, exact '' values and distinct non-NULL values of every column, as stored."""
-    return _union([_profile_table(name, df) for name, df in tables.items()])
+    passes = _union([p for name, df in tables.items() for p in _profile_table(name, df)])
+    return passes.groupBy("table_name", "column_name").agg(*[F.sum(c).alias(c) for c in PROFILE_COUNTS])
 
 
 def repeated_rows_audit(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -96,17 +96,24 @@ def report_agreement_level(tables: Tables, config: ReportConfig, side: DataFrame
     return _ordered(rows, AGREEMENT_SORT_KEYS).select(*AGREEMENT_COLUMNS)
 
 
+def order_unit_agreements(rows: DataFrame) -> DataFrame:
+    """Agreement report rows of several units, by unit name and then in report order."""
+    return _ordered(rows, ("business_unit_name",) + AGREEMENT_SORT_KEYS).select(*UNIT_KEYS, *AGREEMENT_COLUMNS)
+
+
+def order_unit_lines(rows: DataFrame) -> DataFrame:
+    """Product report rows of several units, by unit name and then in report order."""
+    return _ordered(rows, ("business_unit_name",) + PRODUCT_SORT_KEYS + LINE_TIE_BREAKERS).select(*UNIT_KEYS, *PRODUCT_COLUMNS)
+
+
 def report_agreement_all_units(tables: Tables, config: ReportConfig, side: DataFrame | None = None) -> DataFrame:
     """The agreement report of every named unit, tagged with its unit, in one job."""
-    rows = agreement_level_rows(tables, config, side, all_units=True)
-    return _ordered(rows, ("business_unit_name",) + AGREEMENT_SORT_KEYS).select(*UNIT_KEYS, *AGREEMENT_COLUMNS)
+    return order_unit_agreements(agreement_level_rows(tables, config, side, all_units=True))
 
 
 def report_product_all_units(tables: Tables, config: ReportConfig, side: DataFrame | None = None) -> DataFrame:
     """The product report of every named unit, tagged with its unit, in one job."""
-    lines = product_lines(tables, config, side, all_units=True)
-    keys = ("business_unit_name",) + PRODUCT_SORT_KEYS + LINE_TIE_BREAKERS
-    return _ordered(lines, keys).select(*UNIT_KEYS, *PRODUCT_COLUMNS)
+    return order_unit_lines(product_lines(tables, config, side, all_units=True))
 
 
 def report_product_with_core_flag(tables: Tables, config: ReportConfig, side: DataFrame | None = None) -> DataFrame:

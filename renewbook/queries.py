@@ -9,13 +9,23 @@ Jobs that stream or publish write below the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from renewbook.config import standard_config
 from renewbook.operators.aggregates import agg_column_widths
-from renewbook.plans import audits, book, operator_views as views, quality, reports, summaries
+from renewbook.plans import audits, book, changes, operator_views as views, quality, reports, summaries
 from renewbook.plans.lines import agreement_totals as _agreement_totals
-from renewbook.plans.publish import bundle_counts, bundle_schema, csv_field_counts, publish_dated_csv, publish_report_bundle
+from renewbook.plans.publish import (
+    bundle_counts,
+    bundle_schema,
+    csv_field_counts,
+    publish_dated_csv,
+    publish_report_bundle,
+    published_unit_agreements,
+    published_unit_lines,
+)
 from renewbook.schemas import AGREEMENT_LAYOUT, AGREEMENT_SHEET, MAPPING_TABLE, PRODUCT_LAYOUT, PRODUCT_SHEET
 from renewbook.session import apply_required_conf, standing_folder
 from renewbook.sources.mapping import source_mapping_parquet
@@ -36,6 +46,7 @@ def _raw_with_mapping(spark: SparkSession, folder: str):
 
 
 CONFIG = standard_config()
+PREVIOUS_RUN = dt.datetime(2025, 12, 1)
 
 # Reports ---------------------------------------------------------------------
 
@@ -73,11 +84,11 @@ def has_product_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agreement_report_all_units(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_agreement_all_units(_tables(spark, folder), CONFIG)
+    return published_unit_agreements(_tables(spark, folder), CONFIG, standing_folder(spark, "unit_agreements", folder))
 
 
 def product_report_all_units(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_product_all_units(_tables(spark, folder), CONFIG)
+    return published_unit_lines(_tables(spark, folder), CONFIG, standing_folder(spark, "unit_lines", folder))
 
 
 def product_level_display(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,6 +196,26 @@ def renewal_coverage_by_unit(spark: SparkSession, folder: str) -> DataFrame:
     return book.renewal_coverage_by_unit(_tables(spark, folder), CONFIG)
 
 
+def reporting_group_value(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _raw_with_mapping(spark, folder)
+    return summaries.reporting_group_value(reports.product_level_rows(tables, CONFIG), tables[MAPPING_TABLE])
+
+
+# Changes --------------------------------------------------------------------------------
+
+
+def report_changes_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.report_changes_since(_tables(spark, folder), CONFIG, PREVIOUS_RUN)
+
+
+def renewal_change_by_quote(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.renewal_change_by_quote(_tables(spark, folder), CONFIG)
+
+
+def recurring_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.recurring_revenue_bridge(_tables(spark, folder), CONFIG)
+
+
 def contacts_missing_details(spark: SparkSession, folder: str) -> DataFrame:
     return audits.contacts_missing_details(_agreement_rows(spark, folder))
 
