@@ -140,7 +140,9 @@ def recurring_revenue_bridge(
     value = round_money(
         convert_currency(monthly_commitment("contract_value", term_months("start_ts", "end_ts")), "currency", config.fx_rates, config.default_rate)
     )
-    counted = tables["agreement"].where(non_trial_predicate() & F.col("status").isin("Active", "Expired"))
+    counted = tables["agreement"].where(
+        non_trial_predicate() & F.col("status").isin("Active", "Expired") & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
+    )
     live = blank_to_null(counted).select(
         "account_id", _or_zero(value).alias("usd"),
         month_starts_before("start_ts").alias("first"), (F.least(month_starts_before("end_ts"), F.lit(months + 1)) - 1).alias("last"),

@@ -28,7 +28,8 @@ def test_revenue_bridge_follows_an_account(spark):
     rows = rows_copy()
     first = rows["agreement"][0] | {"end_ts": ts(2024, 12, 31), "currency": "USD"}  # 12 months of 100, live at month starts 1 to 12
     more = first | {"agreement_id": 61, "start_ts": ts(2024, 3, 15), "end_ts": ts(2024, 6, 14), "contract_value": D("30")}  # 3 months of 10
-    rows["agreement"] = [first, more, first | {"agreement_id": 62, "status": "Draft"}, first | {"agreement_id": 63, "end_ts": None}]
+    rows["agreement"] = [first, more, first | {"agreement_id": 62, "status": "Draft"}, first | {"agreement_id": 63, "end_ts": None},
+                         first | {"agreement_id": 64, "start_ts": None}]
     rows["business_unit"].append({"business_unit_id": 2, "business_unit_name": None})
     found = {(r["month"], r["business_unit_id"]): tuple(r)[2:] for r in changes.recurring_revenue_bridge(to_tables(spark, rows), base_config()).collect()}
     zero = (0,) * 6
