@@ -18,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     All state is in tables; nothing is gathered on the driver.
     """
     spark = links.sparkSession
-    both = links.where("a <> b").select("a", "b")
-    both = staged(both.unionAll(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    there, back = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = staged(links.where("a <> b").select(F.explode(F.array(there, back)).alias("link")).select("link.*").distinct(), "links")
     roots: DataFrame | None = None
     while not both.isEmpty():
         pointer = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("to"))

@@ -8,7 +8,7 @@ the full sets confirm every link.
 Three things keep the work in proportion to the input.  Documents with equal
 sets are one entry from the start.  Of each sketch only its rarest hashes are
 looked up: two documents over the threshold share so many hashes that they must
-meet in one of those.  And documents of a list are not paired with each other
+meet in one of those, among documents of about their size.  And documents of a list are not paired with each other
 but gathered around the list's first document; inside such a star, all that
 link to its centre are already one component, and only the rest is compared.
 """
@@ -33,6 +33,8 @@ SKETCH_SIZE = 64
 MISSED = 1e-6
 # A star with more hashes than this is compared in several blocks.
 BLOCK_HASHES = 400_000
+# Words of 64 bits in the bitmap that picks the sketches and texts to fetch.
+BITMAP_WORDS = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -167,25 +169,43 @@ def _star_links(members: list[dict], centre: int, similarity: float, sketched: b
     return links
 
 
-def _compare(stars: DataFrame, members: DataFrame, similarity: float, sketched: bool) -> DataFrame:
-    """Links ``(centre, a, b)`` found inside stars ``(centre, id)``; ``members`` has ``(id, n, hashes)``.
+def _likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``, and a few others, found without a shuffle of ``rows``.
+
+    Each id sets one of 2**24 bits.  The bits are at most 2**18 rows of 64, so
+    they can be broadcast however many ids there are; the more ids, the more other
+    rows stay.
+    """
+    place = F.xxhash64("id")
+    word, bit = F.shiftright(place, 6).bitwiseAND(F.lit(BITMAP_WORDS - 1)), F.expr("shiftleft(1L, cast(xxhash64(id) & 63 as int))")
+    bits = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.withColumn("word", word).join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
+def _compare(stars: DataFrame, members: DataFrame, hashes: Column, size: Column, similarity: float, sketched: bool) -> DataFrame:
+    """Links ``(centre, a, b)`` found inside stars ``(centre, id, n)``.
+
+    ``members`` has a row for each ``id``; ``hashes`` and ``size`` are made from it once it
+    has met its stars, so what it holds crosses the network once before that.
 
     A star is cut into blocks by its members' total number of hashes, and every
     two blocks meet in one task row together with the centre, so a task holds two
     blocks however large the star is.
     """
-    sized = stars.withColumn("n", F.lit(SKETCH_SIZE)) if sketched else stars.join(members.select("id", "n"), "id")
-    blocks = sized.groupBy("centre").agg(F.ceil(F.sum("n") / BLOCK_HASHES).cast("int").alias("blocks"))
+    blocks = stars.groupBy("centre").agg(F.ceil(F.sum("n") / BLOCK_HASHES).cast("int").alias("blocks"))
     placed = stars.join(blocks, "centre").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     centre_everywhere = F.flatten(F.transform(every, lambda i: F.transform(F.sequence(i, F.col("blocks") - 1), lambda j: F.struct(i.alias("i"), j.alias("j")))))
     meetings = F.when(F.col("id") == F.col("centre"), centre_everywhere).otherwise(
         F.transform(every, lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
     )
+    visits = placed.select("id", F.transform(meetings, lambda at: F.struct("centre", at.alias("at"))).alias("visits"))
+    visits = visits.groupBy("id").agg(F.flatten(F.collect_list("visits")).alias("visits"))
     met = (
-        placed.select("centre", "id", F.explode(meetings).alias("at"))
-        .join(members, "id")
-        .groupBy("centre", "at")
+        visits.join(members, "id")
+        .withColumn("hashes", hashes)
+        .select("id", size.cast("long").alias("n"), "hashes", F.explode("visits").alias("visit"))
+        .groupBy("visit")
         .agg(F.collect_list(F.struct("id", "n", "hashes")).alias("members"))
     )
 
@@ -198,7 +218,7 @@ def _compare(stars: DataFrame, members: DataFrame, similarity: float, sketched:
             columns = np.array(found, np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([pa.array(columns[:, i]) for i in range(3)], ["centre", "a", "b"])
 
-    return met.select("centre", "members").mapInArrow(link, "centre long, a long, b long")
+    return met.select("visit.centre", "members").mapInArrow(link, "centre long, a long, b long")
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -218,31 +238,36 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     entries = sets.select("id", F.col("n_shingles").alias("n"), F.col("sketch").alias("hashes"))
 
     # The rarest hashes of each sketch.  Hashes that no other sketch has come first, and need no lookup.
-    postings = entries.select("id", "n", F.explode("hashes").alias("hash"))
+    postings = entries.select("id", F.explode("hashes").alias("hash"))
     common = postings.groupBy("hash").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    # A hash and its rank in one number: documents in the upper 15 bits, 48 bits of the hash below.
+    rank = F.shiftleft(F.least(F.col("df"), F.lit((1 << 15) - 1)), 48).bitwiseOR(F.shiftrightunsigned("hash", 16))
     held = F.least(F.col("n"), F.lit(SKETCH_SIZE))
-    shared = F.when(F.col("n") <= int(SKETCH_SIZE * similarity), F.ceil(F.col("n") * F.lit(round(100 * similarity)) / 100)).otherwise(
-        F.lit(least_shared(SKETCH_SIZE, similarity))
-    )
+    shared = F.when(F.col("n") <= SKETCH_SIZE, F.ceil(held * F.lit(round(100 * similarity)) / 100)).otherwise(F.lit(least_shared(SKETCH_SIZE, similarity)))
+    # Sets over the threshold differ in size by one level at most, so each hash has a list for every two neighbouring levels.
+    level = F.floor(F.log("n") / F.lit(1.000001 * math.log(1 / similarity))) if similarity < 1 else F.col("n")
     looked_up = (
         postings.join(common, "hash")
-        .groupBy("id", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("df", "hash"))).alias("found"))
+        .select("id", rank.alias("hash"))
+        .repartition("id")  # a row each is less to shuffle than many short lists
+        .groupBy("id")
+        .agg(F.array_sort(F.collect_list("hash")).alias("found"))
+        .join(entries.select("id", "n"), "id")
         .withColumn("take", (F.size("found") - shared + 1).cast("int"))
         .where("take > 0")
-        .select("id", F.explode(F.slice("found", F.lit(1), F.col("take"))).alias("f"))
-        .select("id", F.col("f.hash").alias("hash"))
+        .select("id", level.alias("level"), F.explode(F.slice("found", F.lit(1), F.col("take"))).alias("hash"))
+        .select("id", F.explode(F.array(F.xxhash64("hash", "level"), F.xxhash64("hash", F.col("level") + 1))).alias("list"))
     )
     looked_up = staged(looked_up, "lists")
-    centres = looked_up.groupBy("hash").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("df")).where("df > 1").drop("df")
-    stars = staged(looked_up.join(centres, "hash").select("centre", "id").distinct(), "stars")
+    centres = looked_up.groupBy("list").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("df")).where("df > 1").drop("df")
+    stars = staged(looked_up.join(centres, "list").select("centre", "id").distinct(), "stars")
 
     # Sketches tell which members of a star may be alike; full sets decide.
-    maybe = _compare(stars, entries, similarity, sketched=True)
-    alive = staged(maybe.select("centre", F.explode(F.array("centre", "a", "b")).alias("id")).distinct(), "alike")
-    wanted = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(alive.select("id").distinct(), "id", "left_semi")
-    full = staged(wanted.dropDuplicates(["id"]).select("id", _full_sets(F.col("text"), words).alias("hashes")).withColumn("n", F.size("hashes").cast("long")), "full_sets")
-    links = _compare(alive, full, similarity, sketched=False).select("a", "b")
+    maybe = _compare(stars.withColumn("n", F.lit(SKETCH_SIZE)), _likely_among(entries, stars), F.col("hashes"), F.col("n"), similarity, sketched=True)
+    alike = maybe.select("centre", F.explode(F.array("centre", "a", "b")).alias("id")).distinct()
+    alike = staged(alike.join(entries.select("id", "n"), "id"), "alike")
+    texts = _likely_among(documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")), alike).dropDuplicates(["id"])
+    links = _compare(alike, texts, _full_sets(F.col("text"), words), F.size("hashes"), similarity, sketched=False).select("a", "b")
 
     merged = connected_components(links).withColumnRenamed("node", "id")
     of_set = sets.select("set_id", "id").join(merged, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
