@@ -8,6 +8,7 @@ digests of known licence texts and notices.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,26 +46,36 @@ KNOWN_TEXTS: Mapping[str, tuple[str, ...]] = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 }
-# Spellings taken as one: pattern and what stands for it, after lower-casing.
+# Lines that name who holds the copyright.  Wrapped licence texts have lines that begin with "copyright notice" and the like, too.
+COPYRIGHT_LINE = (
+    r"(?im)^\W*(?:copyright\b(?!\W+(?:and|or|in|on|is|of|for|to|the (?:software|program|library)|notices?|holders?|owners?|ownership|licen[cs]es?|laws?|"
+    r"interests?|statements?|rights?|status|treat\w*|permission|disclaimer|infringement|material|protect\w*)\b)|\(c\)\W*(?:copyright\b|\d{4}|[\[<])|©).*$"
+)
+# A heading such as "The MIT License (MIT)" on the first line, but no sentence such as "Licensed under the MIT License".
+TITLE_LINE = r"(?i)\A\W*(?!.*\b(?:under|licen[cs]ed|this|is|to|by)\b).{0,80}?\b(?:licen[cs]e|clause)\b.{0,30}[\r\n]"
+# Spellings taken as one: pattern and what stands for it, in lower-case words a space apart.
 SPELLINGS = (
+    (r" ?& ?", " and "),
     (r"\blicence", "license"),
-    (r"\bnon[- ]commercial", "noncommercial"),
-    (r"\bsub[- ]license", "sublicense"),
-    (r"\bversion (?=\d)", "v"),
-    (r"\bv(?=\d)", ""),
-    (r"(?<=\d)\.0\b", ""),
-    (r"\bcopyright owner", "copyright holder"),
-    (r"&", " and "),
+    (r"\b(non|sub) (?=commercial|license)", "$1"),
+    (r"\b(?:copyright (?:owner|holder)s?|regents)\b", "copyright holder"),
+    (r"\bneither the name .{1,150}? nor the names of .{0,30}?contributors\b", "neither name"),
+    # What differs between copies of one text: version marks, list numbers, old addresses, and the advice that may follow the terms.
+    (
+        r"\b(?:(?:version |v)(?=\d)|(?<=\d )0\b ?|https? |all rights reserved\b ?|[1-4] (?=redistributions |neither name)|"
+        r"(?:51 franklin|59 temple|675 mass) .{0,45}? usa\b ?|(?:appendix )?how to apply (?:these terms|the apache license) to your .{0,3500}$)",
+        "",
+    ),
 )
 
 
 def canonical_text(text: Column) -> Column:
-    """The text without its copyright lines, in lower case and one spelling, words a space apart."""
-    plain = F.regexp_replace(text, r"(?im)^\W*(copyright|\(c\)|©).*$", " ")
-    plain = F.lower(plain)
+    """The text without its title and copyright lines, in lower case and one spelling, words a space apart."""
+    plain = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, " "), TITLE_LINE, " ")
+    plain = F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}&]+", " ")
     for pattern, spelling in SPELLINGS:
         plain = F.regexp_replace(plain, pattern, spelling)
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(plain)
 
 
 def text_digest(text: Column) -> Column:
@@ -72,9 +83,15 @@ def text_digest(text: Column) -> Column:
     return F.sha2(canonical_text(text), 256)
 
 
+def license_files() -> list[tuple[str, str]]:
+    """``(license, text)`` of the full licence texts that come with the package."""
+    folder = resources.files("renewbook.llm") / "licenses"
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt"))
+
+
 def known_digests(spark: SparkSession, texts: Mapping[str, tuple[str, ...]] = KNOWN_TEXTS) -> DataFrame:
-    """``(digest, license)`` for every known text."""
-    rows = [(name, text) for name, own in texts.items() for text in own]
+    """``(digest, license)`` for every known text, those of the package's licence files included."""
+    rows = [(name, text) for name, own in texts.items() for text in own] + license_files()
     return spark.createDataFrame(rows, "license string, text string").select(text_digest(F.col("text")).alias("digest"), "license").distinct()
 
 
@@ -82,18 +99,20 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None, key: str
     """``(key, whole_text, notices)`` for every document.
 
     ``whole_text`` is the licence whose text the document is as a whole, else
-    null.  ``notices`` lists, sorted, the licences that have a known text among
-    the document's single lines.  A null or empty text has neither.  Repeated rows
-    of a key give one row; null keys are one key.
+    null.  ``notices`` lists, sorted, the licences that have a known text as the
+    whole document, one of its paragraphs or one of its lines.  A null or empty text
+    has neither.  Repeated rows of a key give one row; null keys are one key.
     """
     known = known_digests(documents.sparkSession) if known is None else known
-    whole = F.struct(text_digest(F.col(text)).alias("digest"), F.lit(True).alias("whole"))
+    # A text of one line is looked up once, as a whole.
     lines = F.filter(F.split(F.col(text), r"[\r\n]+"), lambda line: F.length(F.trim(line)) > 0)
-    by_line = F.transform(lines, lambda line: F.struct(text_digest(line).alias("digest"), F.lit(False).alias("whole")))
-    units = documents.select(F.col(key).alias("key"), F.explode_outer(F.concat(F.array(whole), F.coalesce(by_line, F.array().cast("array<struct<digest:string,whole:boolean>>")))).alias("unit"))
+    wrapped = F.filter(F.split(F.col(text), r"\r?\n[ \t]*\r?\n\s*"), lambda part: F.trim(part).rlike(r"\S[ \t]*[\r\n]+\s*\S"))
+    parts = F.when(F.size(lines) > 1, F.concat(lines, wrapped)).otherwise(F.array().cast("array<string>"))
+    whole = F.struct(text_digest(F.col(text)).alias("digest"), F.lit(True).alias("whole"))
+    by_part = F.transform(parts, lambda part: F.struct(text_digest(part).alias("digest"), F.lit(False).alias("whole")))
+    units = documents.select(F.col(key).alias("key"), F.explode(F.concat(F.array(whole), by_part)).alias("unit"))
     found = units.select("key", "unit.*").join(known, "digest", "left")
     # Partial aggregation leaves one small row for each document before anything moves.
     return found.groupBy("key").agg(
-        F.min(F.when(F.col("whole"), F.col("license"))).alias("whole_text"),
-        F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("notices"),
+        F.min(F.when(F.col("whole"), F.col("license"))).alias("whole_text"), F.array_sort(F.collect_set("license")).alias("notices")
     ).withColumnRenamed("key", key)

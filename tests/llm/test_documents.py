@@ -4,12 +4,14 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from renewbook.llm import bpe_codec, language_id, license_scan, minhash_dedup, mixing, spot_signatures, token_shards, toxicity
+import corpus_pipeline
+from renewbook.llm import bpe_codec, jobs, language_id, license_scan, minhash_dedup, mixing, spot_signatures, token_shards, toxicity
 
 SCHEMA = "doc_id long, text string, source string, size string, component_id string"
 WORDS = [f"w{i}" for i in range(60)]
@@ -173,6 +175,24 @@ def test_licenses(spark):
     assert found == {0: ("MIT", ["MIT"]), 1: (None, ["Apache-2.0"]), 2: (None, []), 3: (None, []), 4: (None, [])}
 
 
+def test_license_files_in_their_usual_form(spark):
+    mit = textwrap.fill(license_scan.KNOWN_TEXTS["MIT"][0], 78)
+    files = dict(license_scan.license_files())
+    bsd = files["BSD-3-Clause"].replace("the copyright holder nor", "Example Corp. nor").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    cases = [(f"MIT License\n\nCopyright (c) 2020 A. Author\n\n{mit}\n", "MIT"), (f"The MIT License (MIT)\n===\n{textwrap.fill(mit, 60)}", "MIT")]
+    cases += [(text, name) for name, text in files.items()]
+    cases += [(f"BSD 3-Clause License\n\nCopyright 2020, Example Corp.\nAll rights reserved.\n\n{bsd}", "BSD-3-Clause")]
+    cases += [(files[n][: files[n].index("END OF TERMS AND CONDITIONS") + 27], n) for n in ("Apache-2.0", "GPL-2.0", "GPL-3.0")]
+    for name in ("Apache-2.0", "MPL-2.0"):  # other line lengths below the heading
+        heading, *parts = files[name].split("\n\n")
+        cases.append(("\n\n".join([heading, *(textwrap.fill(part, 100) for part in parts)]), name))
+    found = {r["doc_id"]: (r["whole_text"], r["notices"]) for r in license_scan.scan_licenses(spark.createDataFrame(rows([t for t, _ in cases]), SCHEMA)).collect()}
+    assert {i: whole for i, (whole, _) in found.items()} == {i: name for i, (_, name) in enumerate(cases)}
+    assert all(name in found[i][1] for i, (_, name) in enumerate(cases))
+    wrapped = rows(["Some text.\n\nThis work is licensed under the GNU General Public License,\nversion 3.\n\nMore."])
+    assert license_scan.scan_licenses(spark.createDataFrame(wrapped, SCHEMA)).first()["notices"] == ["GPL-3.0"]
+
+
 def test_signatures(spark, texts):
     df = spark.createDataFrame(rows(texts + ["The Cat, of sat down"]), SCHEMA)
     found = df.select("text", spot_signatures.signatures(F.col("text")).alias("s"), F.expr("xxhash64('cat', 'sat', 'down')").alias("cat"), F.expr("xxhash64('sat', 'down', cast(null as string))").alias("sat")).collect()
