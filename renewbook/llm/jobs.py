@@ -17,6 +17,11 @@ HOST_RULES = (
     url_filter.HostRule("net/es/", url_filter.BLOCK),
     url_filter.HostRule("net/fr/", url_filter.BLOCK),
 )
+# Words by which hosts name what a corpus should not hold: adult content, gambling, pill shops, spam and advertising.
+UNWANTED_HOST_WORDS = (
+    "adult", "escort", "nude", "porn", "sex", "xxx", "bet", "bets", "betting", "casino", "gambling", "poker", "slots",
+    "cialis", "pills", "viagra", "malware", "phishing", "spam", "warez", "ads", "adserver", "popups",
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,8 +48,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's url is allowed or blocked."""
-    return url_filter.filter_urls(read_table(spark, folder, "pages"), HOST_RULES)
+    """Whether each page's url is allowed or blocked; pages with toxic text or an unwanted kind of host teach what to block."""
+    pages = read_table(spark, folder, "pages")
+    model = toxicity.train_severity_model(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    toxic = toxicity.expected_severity(model, url_filter.page_text(F.col("html")), pages) >= toxicity.TOXIC_SEVERITY
+    unwanted = url_filter.names_any(url_filter.url_host(F.col("url")), UNWANTED_HOST_WORDS)
+    label = F.when(toxic | unwanted, url_filter.BLOCK).otherwise(url_filter.ALLOW)
+    return url_filter.filter_urls(pages, HOST_RULES, label=label)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
