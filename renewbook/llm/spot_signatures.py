@@ -3,7 +3,8 @@
 Common words such as "the" or "und" mark spots in a text; the chain of content
 words that follows a spot is a signature.  Banners and navigation hold few
 common words, so the signatures speak for the running text.  A fingerprint is
-the set of a text's signatures.
+the set of a text's signatures.  Lists, tables and texts in other languages have
+few common words or none; there a signature starts at every word.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
 
     Words are runs of letters and digits in lower case.  A signature starts at
     every content word that follows a common word or opens the text, and takes
-    the next content words up to ``chain + 1`` in all, fewer at the end.  A text of common
+    the next content words up to ``chain + 1`` in all, fewer at the end.  Where there is one
+    such spot only, or so few that their signatures reach less than half of the content
+    words, a signature starts at every content word instead.  A text of common
     words alone has one signature, all of it; a null text or one without words has none.
     """
     common = sorted(set(COMMON_WORDS))
@@ -45,13 +48,15 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
         return F.filter(words, lambda x: ~x["w"].isin(common))
 
     def chained(words: Column) -> Column:
-        spots = F.transform(
-            words,
-            lambda x, j: F.when(
-                (j == 0) | (x["i"] - F.get(words, j - 1)["i"] > 1), F.xxhash64(x["w"], *[F.get(words, j + step)["w"] for step in range(1, chain + 1)])
-            ),
-        )
-        return F.array_sort(F.array_distinct(F.filter(spots, lambda s: s.isNotNull())))
+        def start(x: Column, j: Column) -> Column:
+            return F.xxhash64(x["w"], *[F.get(words, j + step)["w"] for step in range(1, chain + 1)])
+
+        def enough(spots: Column) -> Column:
+            few = (F.size(spots) == 1) | (F.size(spots) * 2 * (chain + 1) < F.size(words))
+            return F.when(few, F.transform(words, start)).otherwise(spots)
+
+        spots = F.transform(words, lambda x, j: F.when((j == 0) | (x["i"] - F.get(words, j - 1)["i"] > 1), start(x, j)))
+        return F.array_sort(F.array_distinct(_let(F.filter(spots, lambda s: s.isNotNull()), enough)))
 
     def of(text: Column) -> Column:
         found = _let(content(text), chained)

@@ -203,6 +203,15 @@ def test_signatures(spark, texts):
     assert list(got) == [1.0, 0.5, 0.0, 1.0]
 
 
+def test_signatures_reach_every_word_of_texts_without_common_words(spark):
+    words = [f"item{i}" for i in range(30)]
+    changed = [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in range(30)]
+    mixed = "the " + " ".join(words)
+    texts = [" ".join(words), *changed, mixed + " old", mixed + " new", "drei kleine worte mehr", "drei kleine worte weniger"]
+    found = spark.createDataFrame(rows(texts), SCHEMA).select(spot_signatures.fingerprint(spot_signatures.signatures(F.col("text"))).alias("f")).collect()
+    assert len({r["f"] for r in found}) == len(texts)
+
+
 def test_shards_hold_every_byte_in_permuted_order(spark, texts, scratch):
     import numpy as np
 
