@@ -242,8 +242,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     common = postings.groupBy("hash").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     # A hash and its rank in one number: documents in the upper 15 bits, 48 bits of the hash below.
     rank = F.shiftleft(F.least(F.col("df"), F.lit((1 << 15) - 1)), 48).bitwiseOR(F.shiftrightunsigned("hash", 16))
-    held = F.least(F.col("n"), F.lit(SKETCH_SIZE))
-    shared = F.when(F.col("n") <= SKETCH_SIZE, F.ceil(held * F.lit(round(100 * similarity)) / 100)).otherwise(F.lit(least_shared(SKETCH_SIZE, similarity)))
+    # Only up to this size is the sketch of every set that may be alike sure to be the whole set.
+    both_whole = F.col("n") * 100 <= round(100 * similarity) * SKETCH_SIZE
+    shared = F.when(both_whole, F.ceil(F.col("n") * F.lit(round(100 * similarity)) / 100)).otherwise(F.lit(least_shared(SKETCH_SIZE, similarity)))
     # Sets over the threshold differ in size by one level at most, so each hash has a list for every two neighbouring levels.
     level = F.floor(F.log("n") / F.lit(1.000001 * math.log(1 / similarity))) if similarity < 1 else F.col("n")
     looked_up = (

@@ -67,6 +67,15 @@ def test_near_duplicates_of_null_keys_and_no_rows(spark):
     assert minhash_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pairs_around_the_sketch_size_are_linked(spark):
+    texts = []
+    for pair, (small, large) in enumerate([(62, 77), (63, 78), (64, 80)] * 10):
+        own = [f"p{pair}w{i}" for i in range(large)]
+        texts += [" ".join(own[:small]), " ".join(own)]
+    found = minhash_dedup.near_duplicates(spark.createDataFrame(rows(texts), SCHEMA), words=1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_star_blocks_find_the_same_links(spark, texts, monkeypatch):
     df = spark.createDataFrame(rows(texts), SCHEMA)
     whole = minhash_dedup.near_duplicates(df, words=2).collect()
