@@ -6,7 +6,7 @@ return rows with the columns of ``documents``; the last returns token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewbook.llm import bpe_codec, jobs, language_id, minhash_dedup, mixing, toxicity
@@ -26,16 +26,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where(language_id.predict_language(model, F.col("text"), docs)["score"] > 0.5)
 
 
+def document_key(docs: DataFrame) -> Column:
+    """The ``doc_id``, or for a document without one a number from 2**62 on, made from its text."""
+    own = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(docs["doc_id"].cast("long"), own)
+
+
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, in five-word shingles; rows that repeat a ``doc_id`` count once."""
-    kept = minhash_dedup.near_duplicates(docs, words=5, similarity=0.8).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, in five-word shingles.
+
+    Rows that repeat a ``doc_id`` count once, and so do rows without one that repeat a text.
+    """
+    keyed = docs.withColumn("document_key", document_key(docs))
+    kept = minhash_dedup.near_duplicates(keyed, key="document_key", words=5, similarity=0.8).where("kept").select("document_key")
+    return keyed.join(kept, "document_key", "left_semi").dropDuplicates(["document_key"]).select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, once or twice."""
     weighed = jobs.labelled_quality(docs, jobs.read_table(spark, sf_dir, "labels"))
-    mixed = mixing.mix_sources(weighed, quality=F.col("quality_weight"))
+    mixed = mixing.mix_sources(weighed, quality=F.col("quality_weight"), identity=document_key(weighed))
     return mixed.select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*[F.col(f"document.`{c}`") for c in docs.columns])
 
 

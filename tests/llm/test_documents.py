@@ -76,6 +76,13 @@ def test_pairs_around_the_sketch_size_are_linked(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_documents_without_an_id_are_told_apart(spark):
+    data = [(None, "a b c", "s", "", ""), (None, "d e f", "s", "", ""), (None, "d e f", "s", "", ""), (None, "g h i", "s", "", ""), (1, "a b c", "s", "", "")]
+    found = corpus_pipeline.remove_near_duplicates(spark, spark.createDataFrame(data, SCHEMA), "")
+    assert found.columns == ["doc_id", "text", "source", "size", "component_id"]
+    assert sorted((r["text"], r["doc_id"]) for r in found.collect()) == [("a b c", 1), ("d e f", None), ("g h i", None)]
+
+
 def test_star_blocks_find_the_same_links(spark, texts, monkeypatch):
     df = spark.createDataFrame(rows(texts), SCHEMA)
     whole = minhash_dedup.near_duplicates(df, words=2).collect()
