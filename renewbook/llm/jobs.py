@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewbook.llm import bpe_codec, language_id, license_scan, minhash_dedup, mixing, token_shards, toxicity, url_filter, vector_search
+from renewbook.llm.staging import staged
 from renewbook.session import apply_required_conf, fresh_folder
 
 HOST_RULES = (
@@ -69,9 +70,11 @@ def labelled_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the training mix takes of each document."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    mixed = mixing.mix_sources(documents)
+    """How many words the training mix takes of each document; good documents are likelier to be taken than poor ones."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
+    # Counted once, and no text has to move to meet its label.
+    weighed = labelled_quality(staged(documents, "word_counts"), read_table(spark, folder, "labels"))
+    mixed = mixing.mix_sources(weighed, quality=F.col("quality_weight"), size=F.col("words"))
     return mixed.select("document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 

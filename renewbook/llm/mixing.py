@@ -80,6 +80,7 @@ def mix_sources(
     quality: Column | None = None,
     identity: Column | None = None,
     text: str = "text",
+    size: Column | None = None,
     source: str = "source",
     seed: int = 17,
 ) -> DataFrame:
@@ -87,6 +88,7 @@ def mix_sources(
 
     Returns ``document`` (a struct of all input columns, so no name can clash),
     ``size``, ``source_size``, ``target`` and ``copies`` (0 to ``most_epochs``).
+    ``size`` is the number of words where that is known already; else ``text`` is counted.
     A source's taken words miss its target by at most half of one document.
     Null quality counts as 1.  Null text has size 0 and is taken with its
     source's complete passes only.  Rows equal in identity share one key and are
@@ -97,7 +99,7 @@ def mix_sources(
     rows = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
         F.col(source).alias("source"),
-        word_count(F.col(text)).alias("size"),
+        (word_count(F.col(text)) if size is None else size.cast("long")).alias("size"),
         sampling_key(identity, quality, seed).alias("_key"),
     ).withColumn("_range", F.floor(F.col("_key") * KEY_RANGES))
     ranges = rows.groupBy("source", "_range").agg(F.sum("size").alias("_words"))

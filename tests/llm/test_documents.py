@@ -109,6 +109,15 @@ def test_mixing_meets_targets(spark, texts):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_source_mix_prefers_good_documents(spark, scratch):
+    spark.createDataFrame([(i, "some words here", "s") for i in range(400)], "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    found = jobs.source_mix(spark, scratch).collect()
+    assert all(r["size"] == 3 and r["taken"] == 3 * r["copies"] for r in found)
+    again = Counter(r["doc_id"] % 2 for r in found if r["copies"] == 2)
+    assert again[0] + again[1] == 200 and again[1] > 2 * again[0]
+
+
 def test_word_count(spark, texts):
     found = spark.createDataFrame(rows(texts + [" a  b ", "\n"]), SCHEMA).select("text", mixing.word_count(F.col("text")).alias("n")).collect()
     assert all(r["n"] == len(split_words(r["text"])) for r in found)
