@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewbook.llm import bpe_codec, language_id, license_scan, minhash_dedup, mixing, token_shards, toxicity, url_filter, vector_search
+from renewbook.llm import (
+    bpe_codec,
+    infilling,
+    language_id,
+    license_scan,
+    minhash_dedup,
+    mixing,
+    token_shards,
+    toxicity,
+    url_filter,
+    vector_dedup,
+    vector_search,
+)
+from renewbook.llm import source_divergence as divergence
 from renewbook.llm.staging import staged
 from renewbook.session import apply_required_conf, fresh_folder
 
@@ -108,3 +121,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_severity_model(documents, read_table(spark, folder, "labels"))
     scored = documents.select("doc_id", toxicity.expected_severity(model, F.col("text"), documents).alias("severity"))
     return scored.withColumn("toxic", F.col("severity") >= toxicity.TOXIC_SEVERITY)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that each overuses."""
+    return divergence.divergence_audit(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98, and the one of each that is kept."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"), similarity=0.98)
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    documents = read_table(spark, folder, "documents")
+    made = documents.select("doc_id", infilling.fill_in_middle(F.col("text"), F.col("doc_id"), percent=100).alias("f")).select("doc_id", "f.*")
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )
