@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewbook.llm.arrays import list_array, mix64, run_hashes, runs, text_slices
+from renewbook.llm.bitmaps import likely_among
 from renewbook.llm.components import connected_components
 from renewbook.llm.staging import staged
 
@@ -33,8 +34,6 @@ SKETCH_SIZE = 64
 MISSED = 1e-6
 # A star with more hashes than this is compared in several blocks.
 BLOCK_HASHES = 400_000
-# Words of 64 bits in the bitmap that picks the sketches and texts to fetch.
-BITMAP_WORDS = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -169,19 +168,6 @@ def _star_links(members: list[dict], centre: int, similarity: float, sketched: b
     return links
 
 
-def _likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``id`` is in ``ids``, and a few others, found without a shuffle of ``rows``.
-
-    Each id sets one of 2**24 bits.  The bits are at most 2**18 rows of 64, so
-    they can be broadcast however many ids there are; the more ids, the more other
-    rows stay.
-    """
-    place = F.xxhash64("id")
-    word, bit = F.shiftright(place, 6).bitwiseAND(F.lit(BITMAP_WORDS - 1)), F.expr("shiftleft(1L, cast(xxhash64(id) & 63 as int))")
-    bits = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return rows.withColumn("word", word).join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
-
-
 def _compare(stars: DataFrame, members: DataFrame, hashes: Column, size: Column, similarity: float, sketched: bool) -> DataFrame:
     """Links ``(centre, a, b)`` found inside stars ``(centre, id, n)``.
 
@@ -264,10 +250,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     stars = staged(looked_up.join(centres, "list").select("centre", "id").distinct(), "stars")
 
     # Sketches tell which members of a star may be alike; full sets decide.
-    maybe = _compare(stars.withColumn("n", F.lit(SKETCH_SIZE)), _likely_among(entries, stars), F.col("hashes"), F.col("n"), similarity, sketched=True)
+    maybe = _compare(stars.withColumn("n", F.lit(SKETCH_SIZE)), likely_among(entries, stars), F.col("hashes"), F.col("n"), similarity, sketched=True)
     alike = maybe.select("centre", F.explode(F.array("centre", "a", "b")).alias("id")).distinct()
     alike = staged(alike.join(entries.select("id", "n"), "id"), "alike")
-    texts = _likely_among(documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")), alike).dropDuplicates(["id"])
+    texts = likely_among(documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")), alike).dropDuplicates(["id"])
     links = _compare(alike, texts, _full_sets(F.col("text"), words), F.size("hashes"), similarity, sketched=False).select("a", "b")
 
     merged = connected_components(links).withColumnRenamed("node", "id")

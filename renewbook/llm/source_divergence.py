@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewbook.llm.arrays import list_array, text_slices
+from renewbook.llm.bitmaps import mark_likely
 from renewbook.llm.staging import staged
 
 SHARE_UNIT = 1_000_000_000
@@ -56,13 +57,18 @@ def term_counts(text: Column) -> Column:
 def collapsed_texts(rows: DataFrame) -> DataFrame:
     """``(lang, text, held)``: every text of a language once; ``held`` has a count for each source.
 
-    A text that is copied very often is counted on every partition before anything moves.
+    Only texts that may have copies move to meet them.  A text that is copied
+    very often is counted on every partition before that.
     """
-    named = rows.withColumn("name", F.unhex(F.md5("text")))
+    numbered = rows.withColumn("id", F.xxhash64("lang", "text"))
+    repeated = numbered.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    marked = mark_likely(numbered, staged(repeated.select("id"), "repeated_texts"))
+    alone = marked.where("not likely").select("lang", "text", F.array(F.struct("source", F.lit(1).cast("long").alias("n"))).alias("held"))
+    named = marked.where("likely").withColumn("name", F.unhex(F.md5("text")))
     held = named.groupBy("lang", "name", "source").agg(F.count(F.lit(1)).alias("n"))
     held = held.groupBy("lang", "name").agg(F.collect_list(F.struct("source", "n")).alias("held"))
     texts = named.groupBy("lang", "name").agg(F.any_value("text").alias("text"))
-    return texts.join(held, ["lang", "name"]).select("lang", "text", "held")
+    return alone.unionByName(texts.join(held, ["lang", "name"]).select("lang", "text", "held"))
 
 
 def kept_terms(rows: DataFrame, least_documents: int) -> DataFrame:
