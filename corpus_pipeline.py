@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewbook.llm import bpe_codec, jobs, language_id, minhash_dedup, mixing, toxicity
+from renewbook.llm.bitmaps import mark_likely
 from renewbook.llm.staging import staged
 
 
@@ -32,21 +33,37 @@ def document_key(docs: DataFrame) -> Column:
     return F.coalesce(docs["doc_id"].cast("long"), own)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``(document, id, text)``: each row as one struct, so that no column of it can clash, and its key."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), document_key(docs).alias("id"), "text")
+
+
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, in five-word shingles.
 
     Rows that repeat a ``doc_id`` count once, and so do rows without one that repeat a text.
+    Only documents that may have to go are moved.
     """
-    keyed = docs.withColumn("document_key", document_key(docs))
-    kept = minhash_dedup.near_duplicates(keyed, key="document_key", words=5, similarity=0.8).where("kept").select("document_key")
-    return keyed.join(kept, "document_key", "left_semi").dropDuplicates(["document_key"]).select(*docs.columns)
+    keyed = with_key(docs)
+    removed = staged(minhash_dedup.near_duplicates(keyed, key="id", words=5, similarity=0.8).where("not kept").select("id"), "removed")
+    repeated = keyed.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    marked = mark_likely(keyed, staged(removed.unionByName(repeated), "moved"))
+    moved = marked.where("likely").join(removed, "id", "left_anti").dropDuplicates(["id"])
+    return marked.where("not likely").select("document").unionByName(moved.select("document")).select("document.*")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: not at all, once or twice."""
-    weighed = jobs.labelled_quality(docs, jobs.read_table(spark, sf_dir, "labels"))
-    mixed = mixing.mix_sources(weighed, quality=F.col("quality_weight"), identity=document_key(weighed))
-    return mixed.select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*[F.col(f"document.`{c}`") for c in docs.columns])
+    """Documents as often as the mix takes them: not at all, once or twice.
+
+    That is decided on ids, sources and word counts; each text moves once, to meet the decision.
+    Rows that repeat a ``doc_id`` are taken alike.
+    """
+    words = mixing.word_count(F.col("text")).alias("words")
+    counted = staged(docs.select(document_key(docs).alias("id"), "doc_id", "source", words), "word_counts")
+    weighed = jobs.labelled_quality(counted, jobs.read_table(spark, sf_dir, "labels"))
+    mixed = mixing.mix_sources(weighed, quality=F.col("quality_weight"), identity=F.col("id"), size=F.col("words"))
+    taken = mixed.groupBy(F.col("document.id").alias("id")).agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    return with_key(docs).join(taken, "id").select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
