@@ -17,7 +17,7 @@ from renewbook.functions.valuation import (
     term_months,
 )
 from renewbook.operators.filters import non_trial_predicate, status_predicate
-from renewbook.operators.joins import account_columns
+from renewbook.operators.joins import account_columns, owner_columns
 from renewbook.plans.lines import Tables, agreement_book, live_agreements
 from renewbook.sources.tables import blank_to_null
 
@@ -219,3 +219,40 @@ def renewal_coverage_by_unit(tables: Tables, config: ReportConfig) -> DataFrame:
         covered.alias("quoted_monthly_value_usd"),
         percent_of("usd_q", "usd").alias("coverage_pct"),
     )
+
+
+BOOK_LEVELS = {  # what each level of the drill-down groups by
+    "total": (),
+    "unit": ("business_unit_id",),
+    "owner": ("business_unit_id", "owner_contact_id"),
+    "account": ("business_unit_id", "owner_contact_id", "account_id"),
+    "currency": ("business_unit_id", "currency"),
+}
+
+
+def book_totals_by_level(tables: Tables, config: ReportConfig) -> DataFrame:
+    """The active book of all units totalled at every level of one drill-down, see ``BOOK_LEVELS``.
+
+    Agreements are summed per account and currency first, and all levels come
+    from those sums at once.  ``level`` tells a column that a level does not
+    group by from a missing value: both are NULL.
+    """
+    agreements = live_agreements(tables["agreement"], config).select("account_id", "currency", "contract_value")
+    sums = agreements.groupBy("account_id", "currency").agg(F.count(F.lit(1)).alias("n"), F.sum(_usd_contract_value(config)).alias("usd"))
+    owners = owner_columns(tables["sales_position"], tables["contact"]).select("position_id", "owner_contact_id")
+    accounts = account_columns(blank_to_null(tables["account"])).join(tables["business_unit"].select("business_unit_id"), "business_unit_id", "left_semi")
+    accounts = accounts.join(owners, "position_id", "left").select("account_id", "business_unit_id", "owner_contact_id")
+    columns = ("business_unit_id", "owner_contact_id", "account_id", "currency")
+    # Counted apart from the grouping columns, which are NULL at the levels that do not use them.
+    book = sums.join(accounts, "account_id").withColumn("counted_account", F.col("account_id"))
+    grouped = book.groupingSets([[F.col(c) for c in used] for used in BOOK_LEVELS.values()], *columns).agg(
+        F.grouping_id(*columns).alias("used"),
+        F.sum("n").alias("agreements"),
+        F.countDistinct("counted_account").alias("accounts"),
+        F.coalesce(round_money(F.sum("usd")), F.lit(0)).cast(VALUE_SUM_TYPE).alias("monthly_value_usd"),
+    )
+    level = F.lit(None).cast("string")
+    for name, used in BOOK_LEVELS.items():
+        unused = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in used)
+        level = F.when(F.col("used") == unused, name).otherwise(level)
+    return grouped.select(level.alias("level"), *columns, "agreements", "accounts", "monthly_value_usd").where("agreements > 0")

@@ -120,21 +120,18 @@ def renewal_change_by_quote(tables: Tables, config: ReportConfig) -> DataFrame:
     )
 
 
-def recurring_revenue_bridge(
-    tables: Tables, config: ReportConfig, first_month: dt.date = dt.date(2019, 1, 1), months: int = 84
-) -> DataFrame:
-    """Monthly recurring USD revenue per unit from opening to closing value, by what its accounts did.
+def recurring_agreements(tables: Tables, config: ReportConfig, instants: list[dt.datetime]) -> DataFrame:
+    """``(account_id, usd, first, last, business_unit_id)``: monthly USD value of paid agreements that are live at one of ``instants`` or more.
 
-    An agreement counts at every month start from its start to before its end.
-    Values are summed per account and month start; each sum closes one month
-    and opens the next, which tells new, lost, expanded and contracted accounts.
+    ``instants`` are consecutive month starts.  An agreement is live from its start to before its end,
+    so at the instants numbered ``first`` to ``last``.  Its account and unit exist.
     """
-    instants = [dt.datetime(first_month.year, first_month.month, 1), *month_starts(first_month, months)]
+    start = instants[0]
 
     def month_starts_before(ts: str) -> Column:
         """How many month starts since the first lie before the time."""
         c = F.col(ts)
-        whole = (F.year(c) - first_month.year) * 12 + F.month(c) - first_month.month
+        whole = (F.year(c) - start.year) * 12 + F.month(c) - start.month
         return F.greatest(whole + F.when(c == F.trunc(F.to_date(c), "month").cast("timestamp_ntz"), 0).otherwise(1), F.lit(0))
 
     value = round_money(
@@ -145,12 +142,28 @@ def recurring_revenue_bridge(
     )
     live = blank_to_null(counted).select(
         "account_id", _or_zero(value).alias("usd"),
-        month_starts_before("start_ts").alias("first"), (F.least(month_starts_before("end_ts"), F.lit(months + 1)) - 1).alias("last"),
+        month_starts_before("start_ts").alias("first"), (F.least(month_starts_before("end_ts"), F.lit(len(instants))) - 1).alias("last"),
     ).where("first <= last")
-    accounts = account_columns(blank_to_null(tables["account"])).select("account_id", "business_unit_id")
+    units = tables["business_unit"].select("business_unit_id")
+    accounts = account_columns(blank_to_null(tables["account"])).join(units, "business_unit_id", "left_semi")
+    return live.join(accounts.select("account_id", "business_unit_id"), "account_id")
+
+
+def recurring_revenue_bridge(
+    tables: Tables, config: ReportConfig, first_month: dt.date = dt.date(2019, 1, 1), months: int = 84
+) -> DataFrame:
+    """Monthly recurring USD revenue per unit from opening to closing value, by what its accounts did.
+
+    An agreement counts at every month start from its start to before its end.
+    Values are summed per account and month start; each sum closes one month
+    and opens the next, which tells new, lost, expanded and contracted accounts.
+    """
+    instants = [dt.datetime(first_month.year, first_month.month, 1), *month_starts(first_month, months)]
+
+    live = recurring_agreements(tables, config, instants)
     at_start = (
-        live.select("account_id", "usd", F.explode(F.sequence("first", "last")).alias("k"))
-        .groupBy("account_id", "k").agg(F.sum("usd").alias("usd")).join(accounts, "account_id")
+        live.select("business_unit_id", "account_id", "usd", F.explode(F.sequence("first", "last")).alias("k"))
+        .groupBy("business_unit_id", "account_id", "k").agg(F.sum("usd").alias("usd"))
     )
     # The value at month start k opens month k and closes month k - 1.
     sides = F.array(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from renewbook.config import standard_config
 from renewbook.operators.aggregates import agg_column_widths
-from renewbook.plans import audits, book, changes, operator_views as views, quality, reports, summaries
+from renewbook.plans import audits, book, changes, history, operator_views as views, quality, reports, summaries
 from renewbook.plans.lines import agreement_totals as _agreement_totals
 from renewbook.plans.publish import (
     bundle_counts,
@@ -216,6 +216,33 @@ def recurring_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return changes.recurring_revenue_bridge(_tables(spark, folder), CONFIG)
 
 
+# Accounts over time --------------------------------------------------------------------
+
+
+def last_price_before_renewal(spark: SparkSession, folder: str) -> DataFrame:
+    return history.last_price_before_renewal(_tables(spark, folder), CONFIG)
+
+
+def overlapping_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return history.overlapping_terms(_tables(spark, folder), CONFIG)
+
+
+def paid_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return history.paid_coverage_gaps(_tables(spark, folder))
+
+
+def agreement_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return history.agreement_survival_curve(_tables(spark, folder), CONFIG)
+
+
+def accounts_kept_between_months(spark: SparkSession, folder: str) -> DataFrame:
+    return history.accounts_kept_between_months(_tables(spark, folder), CONFIG)
+
+
+def book_totals_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    return book.book_totals_by_level(_tables(spark, folder), CONFIG)
+
+
 def contacts_missing_details(spark: SparkSession, folder: str) -> DataFrame:
     return audits.contacts_missing_details(_agreement_rows(spark, folder))
 
