@@ -425,3 +425,19 @@ def stream_product_level(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_product_level(
         spark, parquet_locations(folder)["order_item"], tables, CONFIG, f"{work}/checkpoint", f"{work}/report"
     )
+
+
+def stream_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
+    apply_required_conf(spark)
+    location = parquet_locations(folder)["agreement"]
+    work = stream_folder(spark, "streams/latest_revision", location)
+    return streams.stream_latest_revision(spark, location, CONFIG, f"{work}/checkpoint", f"{work}/state")
+
+
+def stream_monthly_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _tables(spark, folder)
+    location = parquet_locations(folder)["agreement"]
+    work = stream_folder(spark, "streams/monthly_revisions", location)
+    return streams.stream_monthly_revisions(
+        spark, location, tables, CONFIG, f"{work}/checkpoint", f"{work}/state", f"{work}/published"
+    )

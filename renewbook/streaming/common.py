@@ -61,12 +61,12 @@ def snapshot_writer(output: str):
     return write
 
 
-def run_update_aggregation(aggregated: DataFrame, checkpoint: str, output: str) -> None:
-    """Run a streaming aggregation to the end of its input, snapshotting updates."""
+def run_update_aggregation(aggregated: DataFrame, checkpoint: str, output: str, write=None) -> None:
+    """Run a streaming aggregation to the end of its input, snapshotting updates (or passing them to ``write``)."""
     query = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(snapshot_writer(output))
+        .foreachBatch(write or snapshot_writer(output))
         .trigger(availableNow=True)
         .start()
     )

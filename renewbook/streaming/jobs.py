@@ -10,12 +10,13 @@ from pyspark.sql import types as T
 
 from renewbook.config import ReportConfig
 from renewbook.functions.valuation import convert_currency, line_value, round_money
+from renewbook.operators.filters import status_predicate, unexpired_predicate
 from renewbook.operators.joins import account_columns, join_renewal_items, order_line_columns
 from renewbook.plans.book import VALUE_SUM_TYPE
 from renewbook.plans.lines import agreement_side, live_agreements, reported_products, with_line_measures
 from renewbook.schemas import PRODUCT_COLUMNS, SOURCE_SCHEMAS
 from renewbook.sources.tables import blank_to_null
-from renewbook.streaming.common import latest_values, read_stream, run_update_aggregation
+from renewbook.streaming.common import latest_values, read_stream, run_update_aggregation, snapshot_writer
 
 ORDER_TOTALS_SCHEMA = T.StructType(
     [
@@ -134,3 +135,92 @@ def stream_product_level(
     )
     query.awaitTermination()
     return spark.read.schema(rows.schema).parquet(output)
+
+
+REVISION_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("agreement_number", T.StringType()),
+        T.StructField("agreement_id", T.LongType()),
+        T.StructField("revision", T.IntegerType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("live_until", T.TimestampNTZType()),
+    ]
+)
+
+
+def stream_latest_revision(
+    spark: SparkSession, agreement_location: str, config: ReportConfig, checkpoint: str, output: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep each agreement number's current revision, and when its last live revision ends, while revisions stream in.
+
+    The state of a number is its highest revision so far (NULL is lowest; ties go to the later update, then
+    the larger id) and the latest end of its live ones.  Both are maxima, so neither batching nor the order of
+    arrival matters, and a late older revision never replaces a newer one.
+    """
+    agreements = read_stream(spark, agreement_location, SOURCE_SCHEMAS["agreement"], max_files_per_trigger)
+    state = agreements.groupBy("agreement_number").agg(
+        F.max(F.struct("revision", "last_upd_ts", "agreement_id", "status")).alias("newest"),
+        F.max(F.when(status_predicate(config.status), F.col("end_ts"))).alias("live_until"),
+    )
+    columns = ["agreement_id", "revision", "status", "live_until"]
+    run_update_aggregation(state.select("agreement_number", "newest.agreement_id", "newest.revision", "newest.status", "live_until"), checkpoint, output)
+    current = latest_values(spark, output, ["agreement_number"], columns, REVISION_STATE_SCHEMA)
+    return current.withColumn("ended", ~F.coalesce(unexpired_predicate(config.as_of, "live_until"), F.lit(False)))
+
+
+MONTH_KEYS, MONTH_VALUES = ["business_unit_id", "month"], ["revisions", "usd"]
+MONTH_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("business_unit_id", T.LongType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("revisions", T.LongType()),
+        T.StructField("usd", T.DecimalType(38, 9)),
+    ]
+)
+
+
+def month_publisher(output: str, published: str):
+    """foreachBatch function that keeps the state of every month and publishes the months that are over.
+
+    A month is over once the stream holds a row of a later one.  Its figures are then added to ``published``
+    under the batch's id, and again whenever late rows change them.
+    """
+    keep, publish = snapshot_writer(output), snapshot_writer(published)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keep(batch, batch_id)
+        spark = batch.sparkSession
+        current = latest_values(spark, output, MONTH_KEYS, MONTH_VALUES, MONTH_STATE_SCHEMA)
+        over = current.join(F.broadcast(current.agg(F.max("month").alias("latest"))), F.col("month") < F.col("latest")).drop("latest")
+        due = over.exceptAll(latest_values(spark, published, MONTH_KEYS, MONTH_VALUES, MONTH_STATE_SCHEMA))
+        publish(due, batch_id)
+
+    return write
+
+
+def stream_monthly_revisions(
+    spark: SparkSession,
+    agreement_location: str,
+    tables: Mapping[str, DataFrame],
+    config: ReportConfig,
+    checkpoint: str,
+    output: str,
+    published: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Count revisions and their USD contract value per unit and month of update while agreements stream in.
+
+    Every row counts in the month of its own update, however late it arrives: no watermark drops it.  Months
+    that are over are published while the stream runs, see :func:`month_publisher`.  Returns the figures of
+    all months once the available input has been processed.
+    """
+    agreements = blank_to_null(read_stream(spark, agreement_location, SOURCE_SCHEMAS["agreement"], max_files_per_trigger))
+    units = tables["business_unit"].select("business_unit_id")
+    accounts = account_columns(blank_to_null(tables["account"])).join(units, "business_unit_id", "left_semi").select("account_id", "business_unit_id")
+    usd = convert_currency("contract_value", "currency", config.fx_rates, config.default_rate)
+    state = agreements.join(accounts, "account_id").groupBy("business_unit_id", F.trunc(F.to_date("last_upd_ts"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("revisions"), F.sum(usd).cast("decimal(38,9)").alias("usd")
+    )
+    run_update_aggregation(state, checkpoint, output, month_publisher(output, published))
+    current = latest_values(spark, output, MONTH_KEYS, MONTH_VALUES, MONTH_STATE_SCHEMA)
+    return current.select(*MONTH_KEYS, "revisions", F.coalesce(round_money("usd"), F.lit(0)).cast(VALUE_SUM_TYPE).alias("contract_value_usd"))

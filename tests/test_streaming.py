@@ -81,3 +81,37 @@ def test_registered_stream_jobs_match_batch(spark, data_dir):
     assert multiset(queries.stream_active_book(spark, folder).collect()) == multiset(
         queries.active_book_by_unit(spark, folder).collect()
     )
+
+
+def _in_batches(spark, source, scratch, run):
+    """``run(stream folder)`` after the first pieces of a table and again after all: a stop and a restart."""
+    pieces = _split(spark, source, f"{scratch}/pieces", 4)
+    _move_into(spark, pieces[2:][::-1], f"{scratch}/in")
+    run(f"{scratch}/in")
+    _move_into(spark, pieces[:2], f"{scratch}/in")
+    return run(f"{scratch}/in")
+
+
+def test_latest_revision_survives_any_order_and_a_restart(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001/agreement.parquet"
+    got = _in_batches(spark, source, scratch, lambda folder: jobs.stream_latest_revision(
+        spark, folder, queries.CONFIG, f"{scratch}/ck", f"{scratch}/out", max_files_per_trigger=1))
+    assert multiset(got.collect()) == multiset(queries.stream_latest_revision(spark, f"{data_dir}/sf0.001").collect())
+
+
+def test_months_are_published_when_over_and_corrected_by_late_rows(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    tables = queries._tables(spark, folder)
+    got = _in_batches(spark, f"{folder}/agreement.parquet", scratch, lambda stream: jobs.stream_monthly_revisions(
+        spark, stream, tables, queries.CONFIG, f"{scratch}/ck", f"{scratch}/out", f"{scratch}/published", max_files_per_trigger=1))
+    final = {(r["business_unit_id"], r["month"]): r["revisions"] for r in got.collect()}
+    assert multiset(got.collect()) == multiset(queries.stream_monthly_revisions(spark, folder).collect())
+    history = spark.read.parquet(f"{scratch}/published").orderBy("batch_id").collect()
+    shown, corrections = {}, 0
+    for r in history:
+        key = (r["business_unit_id"], r["month"])
+        corrections += key in shown
+        assert r["revisions"] > shown.get(key, 0)  # published again only with more rows
+        shown[key] = r["revisions"]
+    latest = max(month for _, month in final)
+    assert corrections > 0 and shown == {k: n for k, n in final.items() if k[1] < latest}
