@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewbook.config import ReportConfig
-from renewbook.plans.lines import Tables, agreement_side, product_lines
+from renewbook.plans.lines import Tables, agreement_side, product_lines, reported_products
 from renewbook.plans.reports import agreement_level_rows
 from renewbook.schemas import AGREEMENT_COLUMNS, PRODUCT_COLUMNS
 from renewbook.streaming.common import path_exists
@@ -62,7 +62,9 @@ def refresh_reports(tables: Tables, delivered: DataFrame, delivery: str, config:
     if known:
         return 0
     side = (agreement_side(tables, config) if side is None else side).withColumn("part", _part())
-    changed = product_lines({**tables, "order_item": delivered}, config, side).select("part", "agreement_id").distinct()
+    # Every line of a reported product gives its agreement at least one report row.
+    lines = delivered.select("order_id", "product_id").join(reported_products(tables["product"], config).select("product_id"), "product_id")
+    changed = side.select("part", "agreement_id", "order_id").join(lines, "order_id").select("part", "agreement_id").distinct()
     per_part = changed.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()  # at most PARTS rows
     parts, version = [r["part"] for r in per_part], uuid.uuid4().hex
     if parts or last is None:
