@@ -17,14 +17,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from renewbook.llm.arrays import mix64
 from renewbook.llm.staging import staged
 
 FEISTEL_ROUNDS = 4
-STREAM_PARTS = 4096
 
 
 def training_slots(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -47,6 +46,25 @@ def byte_tokens(text: Column) -> Column:
     return F.concat(F.encode(F.coalesce(text, F.lit("")), "UTF-8"), F.lit(b"\0"))
 
 
+def full_address(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system, as Spark resolves it, so that executors do not take it for a local one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full
+
+
+def running_starts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Where each row of a partition begins in the stream: after all rows before it."""
+    passed, total = 0, 0
+    for sizes, before, totals in batches:
+        ends = passed + np.cumsum(np.asarray(sizes, np.int64))
+        if len(ends):
+            passed, total = int(ends[-1]), totals[0].as_py()
+        yield pa.array(np.asarray(before, np.int64) + ends - np.asarray(sizes, np.int64))
+    if passed != total:
+        raise RuntimeError("the partitions changed between two reads of the documents; write them to storage first")
+
+
 def write_token_shards(
     documents: DataFrame, tokens: Column, folder: str, key: str = "doc_id", record_bytes: int = 2048, shard_records: int = 8192, seed: int = 17
 ) -> DataFrame:
@@ -59,25 +77,25 @@ def write_token_shards(
 
     The result has a row for each piece of a document that lies in one sequence:
     ``key``, ``piece`` (from 0), ``slot``, ``shard``, ``position`` (byte in the shard's file),
-    ``n_bytes``, and the ``file``'s ``sha256``.  Documents follow each other by a hash of their
-    key; repeated rows are each written.  An empty table writes nothing.
+    ``n_bytes``, and the ``file``'s ``sha256``.  Documents follow each other as they are
+    stored; the permutation mixes their sequences.  Repeated rows are each written.  An empty table writes nothing.
+
+    Only the cut pieces are moved, once.  So ``documents`` must come from files or a checkpoint, whose
+    partitions give the same rows in the same order at every read; a change between two reads is an error.
 
     A shard is written under a name of its own and then renamed, so a task that
     runs again replaces it with the same bytes and no reader sees half a file.
     """
-    part = F.pmod(F.xxhash64(F.col(key)), F.lit(STREAM_PARTS))
-    rows = documents.select(F.col(key).alias("key"), part.alias("part"), tokens.alias("tokens"))
-    # Where every document begins in the stream: running sums inside each part, and over the parts' totals.
-    sized = rows.select("key", "part", F.length("tokens").cast("long").alias("size"), F.xxhash64("tokens").alias("name"))
-    parts = sized.groupBy("part").agg(F.sum("size").alias("total"))
+    folder = full_address(documents.sparkSession, folder)
+    rows = documents.select(F.col(key).alias("key"), tokens.alias("tokens"), F.spark_partition_id().alias("part"))
+    rows = rows.withColumn("size", F.length("tokens").cast("long"))
+    # Where every partition begins in the stream.  One row a partition, from a pass that reads sizes only.
     before = F.coalesce(F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = staged(parts.select("part", "total", before.alias("before")), "stream_parts")  # at most STREAM_PARTS rows
+    parts = staged(rows.groupBy("part").agg(F.sum("size").alias("total")).select("part", "total", before.alias("before")), "stream_parts")
     total = parts.agg(F.sum("total")).first()[0] or 0
     records = -(-total // record_bytes)
-    order = Window.partitionBy("part").orderBy("key", "name")
-    placed = rows.withColumn("size", F.length("tokens").cast("long")).withColumn("name", F.xxhash64("tokens"))
-    start = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
-    placed = placed.withColumn("start", start).join(F.broadcast(parts), "part").withColumn("start", F.col("start") + F.col("before"))
+    start = F.arrow_udf(running_starts, "long").asNondeterministic()
+    placed = rows.join(F.broadcast(parts), "part").withColumn("start", start("size", "before", "total"))
     first, last = F.floor(F.col("start") / record_bytes), F.floor((F.col("start") + F.col("size") - 1) / record_bytes)
     pieces = placed.where("size > 0").select("key", "tokens", "start", "size", F.posexplode(F.sequence(first, last)).alias("piece", "sequence"))
     begin = F.greatest(F.col("sequence") * record_bytes, F.col("start"))
@@ -97,11 +115,11 @@ def write_token_shards(
         n_bytes.cast("long").alias("n_bytes"),
     ).withColumn("shard", F.floor(F.col("slot") / shard_records))
     shards = max(1, -(-records // shard_records))
-    dealt = cut.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot", "at")
+    dealt = cut.repartition(shards, "shard").sortWithinPartitions("shard", "slot", "at")
     key_type = documents.schema[key].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+        store, root = fs.FileSystem.from_uri(folder)
         shard, out, digest, filled, held, temporary = None, None, hashlib.sha256(), 0, [], ""
 
         def put(data: bytes) -> None:

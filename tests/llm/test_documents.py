@@ -245,9 +245,24 @@ def test_shards_hold_every_byte_in_permuted_order(spark, texts, scratch):
     df = spark.createDataFrame(rows(texts), SCHEMA)
     for _ in range(2):  # a second run gives the same files
         index = token_shards.write_token_shards(df, token_shards.byte_tokens(F.col("text")), f"{scratch}/shards", record_bytes=64, shard_records=20).collect()
-    files = {r["file"]: open(r["file"], "rb").read() for r in index}
+    assert all(r["file"].startswith("file:///") for r in index)
+    files = {r["file"]: open(r["file"].removeprefix("file://"), "rb").read() for r in index}
     assert all(len(v) % 64 == 0 and hashlib.sha256(v).hexdigest() == next(r["sha256"] for r in index if r["file"] == k) for k, v in files.items())
     assert all(r["shard"] == r["slot"] // 20 and r["position"] // 64 == r["slot"] % 20 for r in index)
     for i, text in enumerate(texts):
         own = sorted((r["piece"], files[r["file"]][r["position"] : r["position"] + r["n_bytes"]]) for r in index if r["doc_id"] == i)
         assert b"".join(b for _, b in own) == (text or "").encode() + b"\0"
+
+
+def test_shards_need_partitions_that_stay_the_same(spark):
+    import numpy as np
+    import pyarrow as pa
+
+    sizes, before = np.array([3, 0, 4]), np.array([100, 100, 100])
+    batches = [tuple(pa.array(c) for c in (sizes, before, np.array([total] * 3))) for total in (14, 14)]
+    assert [b.to_pylist() for b in token_shards.running_starts(iter(batches))] == [[100, 103, 103], [107, 110, 110]]
+    with pytest.raises(RuntimeError, match="changed between two reads"):
+        list(token_shards.running_starts(iter(batches[:1])))
+    empty = spark.createDataFrame([], SCHEMA)
+    folder = "/tmp/never-written"
+    assert token_shards.write_token_shards(empty, token_shards.byte_tokens(F.col("text")), folder).count() == 0
