@@ -312,6 +312,31 @@ def frequent_words(documents: DataFrame, text: str = "text", n: int = LEXICON_WO
     return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(n).collect()]
 
 
+def own_words(vocabulary: Vocabulary) -> list[str]:
+    """The words of letters that are a token of the vocabulary: what it was made for is frequent in most texts."""
+    byte_of = {c: b for b, c in enumerate(byte_characters())}
+    words = (bytes(byte_of[c] for c in t.removesuffix(WORD_END)) for t in vocabulary.tokens if t.endswith(WORD_END) and t not in vocabulary.special)
+    return [w for w in (word.decode("utf-8", "ignore") for word in words) if w.isalpha()]
+
+
+def id_bytes(vocabulary: Vocabulary) -> int:
+    """Bytes of an id at fixed width: 2 where the vocabulary allows it, else 4."""
+    return 2 if len(vocabulary.tokens) <= 1 << 16 else 4
+
+
+def encode_fixed_width(text: Column, vocabulary: Vocabulary, lexicon: bytes, df: DataFrame, end: int) -> Column:
+    """Token ids of every whole text as little-endian integers of fixed width, with the id ``end`` after the last; null is empty."""
+    shared, width = df.sparkSession.sparkContext.broadcast((vocabulary, lexicon)), f"<u{id_bytes(vocabulary)}"
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(*shared.value)
+        for batch in batches:
+            found = [np.r_[ids, end].astype(width).tobytes() for some in text_slices(batch) for ids in codec.encode(some.to_pylist())]
+            yield pa.array(found, pa.binary())
+
+    return F.arrow_udf(encode, "binary")(text)
+
+
 def build_lexicon(vocabulary: Vocabulary, words: Sequence[str]) -> bytes:
     return compile_lexicon(words, merge_words(vocabulary, KeyIndex(vocabulary.pairs), words))
 

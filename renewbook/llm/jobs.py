@@ -92,9 +92,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as byte-level token ids in training order; returns where each piece went."""
+    """The token ids of all documents in training order, 16 bits each; returns where each piece went.
+
+    Every document ends with the vocabulary's last special token, its end of text.
+    """
     documents = read_table(spark, folder, "documents")
-    return token_shards.write_token_shards(documents, token_shards.byte_tokens(F.col("text")), fresh_folder(spark, "token_shards"))
+    vocabulary = bpe_codec.read_vocabulary(tokenizer_file("word_bpe_49k.json"))
+    lexicon = bpe_codec.build_lexicon(vocabulary, bpe_codec.own_words(vocabulary))
+    tokens = bpe_codec.encode_fixed_width(F.col("text"), vocabulary, lexicon, documents, end=max(vocabulary.special.values()))
+    encoded = staged(documents.select("doc_id", tokens.alias("tokens")), "token_ids")  # encoded once, read twice
+    return token_shards.write_token_shards(encoded, F.col("tokens"), fresh_folder(spark, "token_shards"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
