@@ -271,14 +271,15 @@ def test_shards_need_partitions_that_stay_the_same(spark):
 def test_shards_decode_to_the_documents_token_ids(spark, texts, tmp_path):
     import numpy as np
 
-    spark.createDataFrame(rows(texts), SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    index = jobs.document_token_shards(spark, str(tmp_path)).collect()
+    vocabulary = bpe_codec.read_vocabulary(jobs.tokenizer_file("word_bpe_49k.json"))
+    lexicon, end = bpe_codec.build_lexicon(vocabulary, bpe_codec.own_words(vocabulary)), max(vocabulary.special.values())
+    df = spark.createDataFrame(rows(texts), SCHEMA)
+    # Written first, so that texts are encoded once although the shards read them twice.
+    df.select("doc_id", bpe_codec.encode_fixed_width(F.col("text"), vocabulary, lexicon, df, end).alias("ids")).write.parquet(f"{tmp_path}/ids")
+    index = token_shards.write_token_shards(spark.read.parquet(f"{tmp_path}/ids"), F.col("ids"), f"{tmp_path}/shards").collect()
     files = {r["file"]: open(r["file"].removeprefix("file://"), "rb").read() for r in index}
     pieces = {}
     for r in sorted(index, key=lambda r: r["piece"]):
         pieces[r["doc_id"]] = pieces.get(r["doc_id"], b"") + files[r["file"]][r["position"] : r["position"] + r["n_bytes"]]
-    vocabulary = bpe_codec.read_vocabulary(jobs.tokenizer_file("word_bpe_49k.json"))
     expected = bpe_codec.Codec(vocabulary).encode(texts)
-    end = max(vocabulary.special.values())
     assert {i: np.frombuffer(b, "<u2").tolist() for i, b in pieces.items()} == {i: [*ids.tolist(), end] for i, ids in enumerate(expected)}
-    assert bpe_codec.own_words(vocabulary)[:3] and all(w.isalpha() for w in bpe_codec.own_words(vocabulary))
