@@ -1 +1 @@
-"""DataFrame operators: filters, joins, aggregations, windows, sorts, projection."""
+"""DataFrame operators: filters, joins, aggregations, sorts, projection."""

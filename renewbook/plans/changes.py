@@ -80,11 +80,6 @@ def renewal_change_by_quote(tables: Tables, config: ReportConfig) -> DataFrame:
     """
     products = reported_products(tables["product"], config).select("product_id")
 
-    def product_sums(name: str, line: str, parent: str) -> DataFrame:
-        lines = blank_to_null(tables[name]).dropDuplicates([line]).join(products, "product_id", "left_semi")
-        value = F.coalesce(line_value("extended_price", "quantity", "unit_price"), F.lit(0))
-        return lines.groupBy(parent, "product_id").agg(F.sum(value).alias("value"))
-
     quotes = blank_to_null(tables["renewal_quote"]).select(
         "renewal_quote_id", F.col("related_quote_id").alias("quote_id"), "renewal_start_ts", "renewal_end_ts"
     )
@@ -95,6 +90,12 @@ def renewal_change_by_quote(tables: Tables, config: ReportConfig) -> DataFrame:
         term_months("start_ts", "end_ts").alias("term"),
         term_months("renewal_start_ts", "renewal_end_ts").alias("renewal_term"),
     )
+    def product_sums(name: str, line: str, parent: str) -> DataFrame:
+        # The book's own lines first: only those are looked through for repeated ones.
+        own = blank_to_null(tables[name]).join(pairs.select(parent), parent, "left_semi").dropDuplicates([parent, line])
+        value = F.coalesce(line_value("extended_price", "quantity", "unit_price"), F.lit(0))
+        return own.join(products, "product_id", "left_semi").groupBy(parent, "product_id").agg(F.sum(value).alias("value"))
+
     key = ("agreement_id", "renewal_quote_id")
     none = F.lit(None).cast("decimal(20,2)")
     ordered = pairs.join(product_sums("order_item", "order_item_id", "order_id"), "order_id").select(

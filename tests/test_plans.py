@@ -79,3 +79,9 @@ def test_order_lines_get_a_runtime_bloom_filter_beyond_the_broadcast_limit(spark
             spark.conf.set(k, v)
     pruned = [line for line in plan.splitlines() if "might_contain" in line and "order_id" in line]
     assert pruned
+
+
+@pytest.mark.parametrize("name", ["renewal_uplift_by_account", "renewal_change_by_quote"])
+def test_repeated_lines_are_sought_among_the_books_orders_only(spark, data_dir, name):
+    plan = executed_plan(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
+    assert "hashpartitioning(order_id" in plan and "hashpartitioning(order_item_id" not in plan
