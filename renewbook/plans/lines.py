@@ -16,13 +16,15 @@ so a hot order or product never meets the 23 wide grouping columns.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewbook.config import ReportConfig
 from renewbook.functions.valuation import (
+    RATE_TYPE,
     agreement_label,
     annualize,
     fx_rate,
@@ -184,9 +186,11 @@ def with_line_measures(lines: DataFrame, config: ReportConfig) -> DataFrame:
     )
 
 
-def order_product_sums(tables: Tables, config: ReportConfig) -> DataFrame:
+def order_product_sums(tables: Tables, config: ReportConfig, rates: Sequence[Decimal] = ()) -> DataFrame:
     """Order lines summed per (order, product) for reported products.
 
+    For each of ``rates``, ``converted_0`` and on sum the values converted at it and rounded line by line.
+
     n_lines counts rows (copies included); sv sums line values, NULL when
     every value is NULL.  A product id held by several catalogue rows
     multiplies, exactly as the line join does.
@@ -194,8 +198,9 @@ def order_product_sums(tables: Tables, config: ReportConfig) -> DataFrame:
     items = _clean(tables, "order_item").select(
         "order_id", "product_id", line_value("extended_price", "quantity", "unit_price").alias("v")
     )
+    converted = [F.sum(round_money(F.lit(rate).cast(RATE_TYPE) * F.col("v"))).alias(f"converted_{i}") for i, rate in enumerate(rates)]
     sums = items.groupBy("order_id", "product_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("v").alias("sv")
+        F.count(F.lit(1)).alias("n_lines"), F.sum("v").alias("sv"), *converted
     )
     return sums.join(reported_products(tables["product"], config).select("product_id"), "product_id")
 
@@ -211,7 +216,7 @@ def quote_product_sums(tables: Tables) -> DataFrame:
     )
 
 
-def order_quote_values(tables: Tables, config: ReportConfig, pairs: DataFrame) -> DataFrame:
+def order_quote_values(tables: Tables, config: ReportConfig, pairs: DataFrame, rates: Sequence[Decimal] = ()) -> DataFrame:
     """Order and renewal values of each (order, quote) pair, as the line join would sum them.
 
     With m order lines and n quote lines of one product, the line join gives
@@ -219,7 +224,7 @@ def order_quote_values(tables: Tables, config: ReportConfig, pairs: DataFrame) -
     values m times.  The sums below reproduce that without building the rows.
     """
     matched = (
-        pairs.join(order_product_sums(tables, config), "order_id")
+        pairs.join(order_product_sums(tables, config, rates), "order_id")
         .join(quote_product_sums(tables), ["renewal_quote_id", "product_id"], "left")
     )
     fan = F.coalesce(F.col("n_items"), F.lit(1))
@@ -227,9 +232,16 @@ def order_quote_values(tables: Tables, config: ReportConfig, pairs: DataFrame) -
         F.sum(F.col("sv") * fan).alias("sum_v"),
         F.sum(F.col("sr") * F.col("n_lines")).alias("sum_r"),
         F.sum(F.col("n_lines") * fan).alias("n_rows"),
+        *[F.sum(F.col(f"converted_{i}") * fan).alias(f"converted_{i}") for i in range(len(rates))],
     )
 
 
+def with_order_quote_values(side: DataFrame, values: DataFrame) -> DataFrame:
+    """The agreement side with the values of each row's order and quote; rows without reported lines are left out."""
+    named = values.withColumnsRenamed({"order_id": "_oid", "renewal_quote_id": "_qid"})
+    return side.join(named, (side["order_id"] == named["_oid"]) & side["renewal_quote_id"].eqNullSafe(named["_qid"]))
+
+
 def agreement_totals(
     tables: Tables,
     config: ReportConfig,
@@ -248,13 +260,7 @@ def agreement_totals(
     else:
         # A given side is usually a checkpointed snapshot, cheap to read again.
         pairs = side.select("order_id", "renewal_quote_id").distinct()
-    values = order_quote_values(tables, config, pairs).select(
-        F.col("order_id").alias("_oid"), F.col("renewal_quote_id").alias("_qid"), "sum_v", "sum_r", "n_rows"
-    )
-    joined = side.join(
-        values,
-        (side["order_id"] == values["_oid"]) & side["renewal_quote_id"].eqNullSafe(values["_qid"]),
-    )
+    joined = with_order_quote_values(side, order_quote_values(tables, config, pairs))
     group = list(keys) + (list(UNIT_KEYS) if all_units else [])
     return joined.groupBy(*group).agg(
         F.sum("sum_v").cast(SUM_TYPE).alias("order_value_sum"),
