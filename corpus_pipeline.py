@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from renewbook.llm import bpe_codec, jobs, language_id, minhash_dedup, mixing, toxicity
 from renewbook.llm.bitmaps import mark_likely
-from renewbook.llm.staging import staged
+from renewbook.session import staged
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

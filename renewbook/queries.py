@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from renewbook.config import standard_config
 from renewbook.operators.aggregates import agg_column_widths
-from renewbook.plans import audits, book, changes, history, operator_views as views, quality, reports, summaries
+from renewbook.plans import audits, book, changes, customers, history, operator_views as views, quality, reports, summaries
 from renewbook.plans.lines import agreement_totals as _agreement_totals
 from renewbook.plans.publish import (
     bundle_counts,
@@ -247,6 +247,21 @@ def contacts_missing_details(spark: SparkSession, folder: str) -> DataFrame:
     return audits.contacts_missing_details(_agreement_rows(spark, folder))
 
 
+# Customers -------------------------------------------------------------------------------
+
+
+def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.duplicate_customers(_tables(spark, folder))
+
+
+def products_to_offer(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.products_to_offer(_tables(spark, folder), CONFIG)
+
+
+def renewal_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.renewal_likelihood(_tables(spark, folder))
+
+
 # Audits ----------------------------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every report assumes.  Timestamps are zone-less, but the session
 # zone is pinned so string rendering and interval arithmetic never shift.
@@ -51,6 +51,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written as Parquet below the checkpoint root and read again.
+
+    That cuts the lineage, so lost executors cost no recomputation, and Spark
+    knows the size of what it reads.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def standing_folder(spark: SparkSession, purpose: str, source: str) -> str:
     """The folder below the checkpoint root that every run of a job over ``source`` shares."""
     return f"{checkpoint_root(spark)}/{purpose}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
