@@ -23,9 +23,8 @@ from renewbook.llm.arrays import KeyIndex, run_hashes, runs, text_slices
 UNDETERMINED = "und"
 WORD_START = "▁"
 LONGEST_PIECE = 6
-# Longer runs of letters are scored in parts of this length, which keeps every
-# product of probabilities within a double's range.
-LONGEST_WORD = 32
+# Characters that are scored in one step: many short words, or a few long ones.
+BATCH_CHARACTERS = 256_000
 UNKNOWN_CHARACTER = 1e-7
 CACHED_WORDS = 200_000
 _STEP = 0x9E3779B97F4A7C15
@@ -52,22 +51,16 @@ def read_pieces(model_file: str) -> list[str]:
 
 
 def _by_length(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words with their start mark as character codes, grouped by length, and each row's word.
-
-    A word longer than ``LONGEST_WORD`` gives several rows.
-    """
-    parts: dict[int, tuple[list[str], list[int]]] = {}
+    """Words with their start mark as character codes, grouped by length, and each row's word."""
+    alike: dict[int, list[int]] = {}
     for i, word in enumerate(words):
-        word = WORD_START + word
-        for at in range(0, len(word), LONGEST_WORD):
-            part = word[at : at + LONGEST_WORD]
-            rows = parts.setdefault(len(part), ([], []))
-            rows[0].append(part)
-            rows[1].append(i)
-    for length, (texts, owner) in parts.items():
-        codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-        for at in range(0, len(owner), 8_000):
-            yield codes[at * length : (at + 8_000) * length].reshape(-1, length), np.array(owner[at : at + 8_000])
+        alike.setdefault(len(word) + 1, []).append(i)
+    for length, owner in alike.items():
+        rows = max(1, BATCH_CHARACTERS // length)
+        for at in range(0, len(owner), rows):
+            some = owner[at : at + rows]
+            text = "".join(WORD_START + words[i] for i in some)
+            yield np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length), np.array(some)
 
 
 def _hash(text: str) -> int:
@@ -87,18 +80,23 @@ def _lattice(index: KeyIndex, codes: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def _forward(found: list[np.ndarray], probabilities: np.ndarray) -> np.ndarray:
-    """Likelihood of every prefix, over all segmentations: positions x words x languages.
+def _forward(found: list[np.ndarray], probabilities: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """The forward pass over all segmentations, as ratios that no word is too long for.
 
+    At the end of each character, gives how likely the prefixes one, two and more
+    characters shorter are in relation to the prefix up to here: words x languages each.
     Row 0 of ``probabilities`` stands for "no such piece".
     """
     length, n = found[0].shape
-    alpha = np.ones((length + 1, n, probabilities.shape[1]))
+    same = np.ones((n, probabilities.shape[1]))
+    shorter = [same]  # in relation to the prefix before this character
     for end in range(1, length + 1):
-        alpha[end] = alpha[end - 1] * UNKNOWN_CHARACTER
-        for size in range(1, min(len(found), end) + 1):
-            alpha[end] += alpha[end - size] * probabilities[found[size - 1][end - size]]
-    return alpha
+        now = same * UNKNOWN_CHARACTER
+        for size, before in enumerate(shorter, 1):
+            now += before * probabilities[found[size - 1][end - size]]
+        ratios = [before / now for before in shorter]
+        yield ratios
+        shorter = [same, *ratios[: len(found) - 1]]
 
 
 def _with_none(probabilities: np.ndarray) -> np.ndarray:
@@ -124,16 +122,17 @@ def fit_language_model(word_counts: dict[str, dict[str, int]], pieces: Sequence[
             p = _with_none(learned[:, [column]])
             counts = np.zeros(len(p))
             for found, weight in groups:
-                alpha, length = _forward(found, p)[:, :, 0], len(found[0])
-                beta = np.zeros_like(alpha)
-                beta[length] = 1.0
-                for end in range(length, 0, -1):
-                    for size in range(1, min(len(found), end) + 1):
+                steps = list(_forward(found, p))
+                # Share of the segmentation weight that has a cut at each position.
+                cut = np.zeros((len(steps) + 1, len(weight)))
+                cut[-1] = 1.0
+                for end in range(len(steps), 0, -1):
+                    for size, ratio in enumerate(steps[end - 1], 1):
                         ids = found[size - 1][end - size]
-                        through = p[ids, 0] * beta[end]
-                        counts += np.bincount(ids, weight * alpha[end - size] * through / alpha[length], len(p))
-                        beta[end - size] += through
-                    beta[end - 1] += beta[end] * UNKNOWN_CHARACTER
+                        through = cut[end] * p[ids, 0] * ratio[:, 0]
+                        counts += np.bincount(ids, weight * through, len(p))
+                        cut[end - size] += through
+                    cut[end - 1] += cut[end] * UNKNOWN_CHARACTER * steps[end - 1][0][:, 0]
             learned[:, column] = 0.999 * counts[1:] / max(counts[1:].sum(), 1e-300) + 0.001 / len(pieces)
     return LanguageModel(languages, tuple(pieces), learned)
 
@@ -152,7 +151,8 @@ class LanguageScorer:
         """Log-likelihood of each word in each language."""
         scores = np.zeros((len(words), len(self.model.languages)))
         for codes, owner in _by_length(words):
-            np.add.at(scores, owner, np.log(_forward(_lattice(self.index, codes), self.probabilities)[-1]))
+            for shorter, *_ in _forward(_lattice(self.index, codes), self.probabilities):
+                scores[owner] -= np.log(shorter)
         return scores
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
@@ -188,17 +188,18 @@ def train_language_model(
     """Fit the model on about ``documents_per_language`` labelled rows of each language.
 
     Rows are taken by a hash of the text, evenly over the whole table, so the
-    sample and its word counts stay bounded at any table size.  Rows without
-    text or language teach nothing.
+    sample and its word counts stay bounded at any table size.  Each language has
+    at least the text of its smallest hash.  Rows without text or language teach nothing.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    sizes = {r["lang"]: r for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).collect()}
     if not sizes:
         return LanguageModel((), tuple(pieces), np.zeros((len(pieces), 0)))
-    share = F.lit(0.0)
-    for language, n in sizes.items():
-        share = F.when(F.col("lang") == language, F.lit(min(1.0, documents_per_language / n))).otherwise(share)
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    limit = F.lit(0.0)
+    for language, size in sizes.items():
+        limit = F.when(F.col("lang") == language, F.lit(max(1e6 * min(1.0, documents_per_language / size["n"]), size["first"] + 1.0))).otherwise(limit)
+    chosen = rows.where(place < limit)
     counted = (
         chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
         .groupBy("lang", "word")
