@@ -46,10 +46,12 @@ KNOWN_TEXTS: Mapping[str, tuple[str, ...]] = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 }
-# Lines that name who holds the copyright.  Wrapped licence texts have lines that begin with "copyright notice" and the like, too.
+# Lines that name who holds the copyright, up to where a licence begins on the same line.
+# Wrapped licence texts have lines that begin with "copyright notice" and the like, too.
 COPYRIGHT_LINE = (
     r"(?im)^\W*(?:copyright\b(?!\W+(?:and|or|in|on|is|of|for|to|the (?:software|program|library)|notices?|holders?|owners?|ownership|licen[cs]es?|laws?|"
-    r"interests?|statements?|rights?|status|treat\w*|permission|disclaimer|infringement|material|protect\w*)\b)|\(c\)\W*(?:copyright\b|\d{4}|[\[<])|©).*$"
+    r"interests?|statements?|rights?|status|treat\w*|permission|disclaimer|infringement|material|protect\w*)\b)|\(c\)\W*(?:copyright\b|\d{4}|[\[<])|©)"
+    r".*?(?:$|(?=\b(?:permission (?:is hereby|to use)|redistribution and use|(?:licen[cs]ed|released) under|this (?:project|work|program|software|library) is)\b))"
 )
 # A heading such as "The MIT License (MIT)" on the first line, but no sentence such as "Licensed under the MIT License".
 TITLE_LINE = r"(?i)\A\W*(?!.*\b(?:under|licen[cs]ed|this|is|to|by)\b).{0,80}?\b(?:licen[cs]e|clause)\b.{0,30}[\r\n]"
@@ -101,7 +103,7 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None, key: str
     ``whole_text`` is the licence whose text the document is as a whole, else
     null.  ``notices`` lists, sorted, the licences that have a known text as the
     whole document, one of its paragraphs or one of its lines.  A null or empty text
-    has neither.  Repeated rows of a key give one row; null keys are one key.
+    has neither.  Repeated rows of a key give one row, and so do rows without a key that repeat a text.
     """
     known = known_digests(documents.sparkSession) if known is None else known
     # A text of one line is looked up once, as a whole.
@@ -110,9 +112,10 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None, key: str
     parts = F.when(F.size(lines) > 1, F.concat(lines, wrapped)).otherwise(F.array().cast("array<string>"))
     whole = F.struct(text_digest(F.col(text)).alias("digest"), F.lit(True).alias("whole"))
     by_part = F.transform(parts, lambda part: F.struct(text_digest(part).alias("digest"), F.lit(False).alias("whole")))
-    units = documents.select(F.col(key).alias("key"), F.explode(F.concat(F.array(whole), by_part)).alias("unit"))
-    found = units.select("key", "unit.*").join(known, "digest", "left")
+    keyless = F.when(F.col(key).isNull(), F.xxhash64(F.col(text)))
+    units = documents.select(F.col(key).alias("key"), keyless.alias("keyless"), F.explode(F.concat(F.array(whole), by_part)).alias("unit"))
+    found = units.select("key", "keyless", "unit.*").join(known, "digest", "left")
     # Partial aggregation leaves one small row for each document before anything moves.
-    return found.groupBy("key").agg(
+    return found.groupBy("key", "keyless").agg(
         F.min(F.when(F.col("whole"), F.col("license"))).alias("whole_text"), F.array_sort(F.collect_set("license")).alias("notices")
-    ).withColumnRenamed("key", key)
+    ).drop("keyless").withColumnRenamed("key", key)
