@@ -15,9 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from renewbook.llm.staging import staged
+from renewbook.session import staged
 
-KEY_RANGES = 4096
+# Ranges for each unit of the key.  Whatever the quality weights are, no range holds more than about 0.04 % of a source.
+KEY_RANGES = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -64,12 +65,13 @@ def source_targets(
 
 
 def sampling_key(identity: Column, quality: Column, seed: int) -> Column:
-    """Exponential key in [0, 1): its order is that of -ln(u) / quality, smallest first.
+    """Logarithm of the exponential key -ln(u) / quality; the smallest keys are taken first.
 
-    ``u`` is a hash of the identity, so reruns agree.  The key is 1 - u**(1/quality).
+    ``u`` is a hash of the identity, so reruns agree.  On this scale, another quality
+    shifts the keys but crowds them nowhere.
     """
     u = (F.pmod(F.xxhash64(F.lit(seed), identity), F.lit(1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
-    return 1 - F.pow(u, 1 / F.greatest(quality, F.lit(1e-3)))
+    return F.ln(-F.ln(u)) - F.ln(F.greatest(quality, F.lit(1e-3)))
 
 
 def mix_sources(
@@ -106,7 +108,7 @@ def mix_sources(
     targets = source_targets(ranges.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, share, most_epochs)
     budgets = targets.withColumn("_epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
     budgets = budgets.withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size"))
-    # At most KEY_RANGES rows a source: the range in which the rest of its budget ends.
+    # Some ten thousand rows a source: the range in which the rest of its budget ends.
     passed = F.sum("_words").over(Window.partitionBy("source").orderBy("_range"))
     last = (
         ranges.withColumn("_passed", passed)
