@@ -20,10 +20,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewbook.llm.arrays import KeyIndex, run_hashes, text_slices
+from renewbook.session import staged
 
 WORD_END = "</w>"
 LEXICON_WORDS = 32_768
@@ -306,10 +307,17 @@ class Decoder:
 
 
 def frequent_words(documents: DataFrame, text: str = "text", n: int = LEXICON_WORDS) -> list[str]:
-    """The n words that occur most often in all texts; of equals, the first in code-point order."""
+    """The words that occur most often in all texts, n at most; of words that occur equally often, all or none.
+
+    How often that is comes from a table with a row for each count, so tasks send
+    no other words to the driver.
+    """
     words = documents.select(F.explode(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
-    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(n).collect()]
+    counted = staged(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "word_counts")
+    down_to = F.sum("words").over(Window.orderBy(F.desc("n")))
+    counts = counted.groupBy("n").agg(F.count(F.lit(1)).alias("words")).withColumn("down_to", down_to)
+    least = counts.where(F.col("down_to") <= n).agg(F.min("n")).first()[0]
+    return [] if least is None else sorted(r["word"] for r in counted.where(F.col("n") >= least).select("word").collect())
 
 
 def own_words(vocabulary: Vocabulary) -> list[str]:

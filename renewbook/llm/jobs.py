@@ -21,8 +21,7 @@ from renewbook.llm import (
     vector_search,
 )
 from renewbook.llm import source_divergence as divergence
-from renewbook.llm.staging import staged
-from renewbook.session import apply_required_conf, fresh_folder
+from renewbook.session import apply_required_conf, fresh_folder, staged
 
 HOST_RULES = (
     url_filter.HostRule("com/", url_filter.ALLOW),

@@ -118,6 +118,28 @@ def test_source_mix_prefers_good_documents(spark, scratch):
     assert again[0] + again[1] == 200 and again[1] > 2 * again[0]
 
 
+@pytest.mark.parametrize("quality", [0.01, 0.25, 1.0, 50.0])
+def test_no_range_of_sampling_keys_is_crowded(spark, quality):
+    keys = spark.range(200_000).select(F.floor(mixing.sampling_key(F.col("id"), F.lit(quality), 1) * mixing.KEY_RANGES).alias("range"))
+    assert keys.groupBy("range").count().agg(F.max("count")).first()[0] < 200
+
+
+def test_sampling_keys_keep_the_order_of_exponential_keys(spark):
+    import math
+
+    quality = F.when(F.col("id") % 2 == 0, 0.25).otherwise(1.0)
+    u = (F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
+    found = spark.range(2000).select("id", u.alias("u"), mixing.sampling_key(F.col("id"), quality, 1).alias("key")).orderBy("key").collect()
+    waits = [-math.log(r["u"]) / (1.0 if r["id"] % 2 else 0.25) for r in found]
+    assert waits == sorted(waits)
+
+
+def test_frequent_words_are_the_commonest(spark):
+    df = spark.createDataFrame([("a a a b b b c c d d e",), (None,), ("A f",)], "text string")
+    assert [bpe_codec.frequent_words(df, n=n) for n in (9, 4, 3, 2, 0)] == [["a", "b", "c", "d"], ["a", "b", "c", "d"], ["a", "b"], ["a", "b"], []]
+    assert bpe_codec.frequent_words(df.where("false")) == []
+
+
 def test_word_count(spark, texts):
     found = spark.createDataFrame(rows(texts + [" a  b ", "\n"]), SCHEMA).select("text", mixing.word_count(F.col("text")).alias("n")).collect()
     assert all(r["n"] == len(split_words(r["text"])) for r in found)
@@ -164,6 +186,35 @@ def test_forward_pass_sums_all_segmentations():
         assert language_id.LanguageScorer(model).word_scores([word])[0, 0] == pytest.approx(__import__("math").log(likelihood("▁" + word)))
 
 
+def test_long_words_are_scored_as_a_whole():
+    from fractions import Fraction
+    from math import log2
+
+    import numpy as np
+
+    pieces = {"a": 0.01, "b": 0.002, "ab": 0.004, "bab": 0.001, "▁": 0.1}
+    model = language_id.LanguageModel(("x",), tuple(pieces), np.array([[p] for p in pieces.values()]))
+    for word in ("ab" * 50, "b" * 33, "abz" * 400):
+        whole, likelihood = "▁" + word, [Fraction(1)]
+        for end in range(1, len(whole) + 1):
+            known = sum(Fraction(p) * likelihood[end - len(q)] for q, p in pieces.items() if len(q) <= end and whole[:end].endswith(q))
+            likelihood.append(known + Fraction(language_id.UNKNOWN_CHARACTER) * likelihood[end - 1])
+        top, bottom = likelihood[-1].numerator, likelihood[-1].denominator
+        expected = (log2(top) - log2(bottom)) * np.log(2)
+        assert language_id.LanguageScorer(model).word_scores([word, "ab"])[0, 0] == pytest.approx(expected)
+
+
+def test_long_words_teach_pieces():
+    model = language_id.fit_language_model({"x": {"ab" * 200: 3}, "y": {"c": 1}}, ["ab", "c", "▁"])
+    assert model.probabilities[:, 0] == pytest.approx([0.999 * 200 / 201, 0, 0.999 / 201], abs=1e-3)
+
+
+def test_a_language_of_one_repeated_text_is_learned(spark):
+    df = spark.createDataFrame([("ein haus", "de")] * 3000 + [("the house", "en")] * 3000, "text string, lang string")
+    model = language_id.train_language_model(df, ["ein", "the", "haus", "house", "▁"], documents_per_language=1)
+    assert language_id.LanguageScorer(model).predict(["haus", "the"])[0] == ["de", "en"]
+
+
 def test_languages_are_told_apart(spark):
     made = {"en": "the house and that other thing with words", "de": "das haus und ein anderes ding mit wörtern"}
     rng = random.Random(1)
@@ -200,6 +251,17 @@ def test_licenses(spark):
     assert found == {0: ("MIT", ["MIT"]), 1: (None, ["Apache-2.0"]), 2: (None, []), 3: (None, []), 4: (None, [])}
 
 
+def test_licenses_beside_their_copyright_notice_and_without_a_key(spark):
+    mit = license_scan.KNOWN_TEXTS["MIT"][0]
+    texts = [f"Copyright (c) 2020 A. Author {mit}", "© 2021 B. Writer, licensed under the ISC License", "Copyright 2020 C. Maker. All rights reserved."]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows(texts), SCHEMA)).collect()
+    assert {r["doc_id"]: (r["whole_text"], r["notices"]) for r in found} == {0: ("MIT", ["MIT"]), 1: ("ISC", ["ISC"]), 2: (None, [])}
+    keyless = spark.createDataFrame([(None, t, "", "", "") for t in (mit, mit, "Other text", None)], SCHEMA)
+    found = license_scan.scan_licenses(keyless).collect()
+    assert Counter((r["doc_id"], r["whole_text"]) for r in found) == {(None, "MIT"): 1, (None, None): 2}
+    assert license_scan.scan_licenses(keyless.where("false")).count() == 0
+
+
 def test_license_files_in_their_usual_form(spark):
     mit = textwrap.fill(license_scan.KNOWN_TEXTS["MIT"][0], 78)
     files = dict(license_scan.license_files())
