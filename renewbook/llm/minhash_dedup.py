@@ -140,32 +140,43 @@ def _alike(sets: list[np.ndarray], sizes: np.ndarray, left: np.ndarray, right: n
     return near & np.where(whole, 100 * shared >= percent * union, shared >= limit * union)
 
 
-def _star_links(members: list[dict], centre: int, similarity: float, sketched: bool) -> list[tuple[int, int]]:
+def _rest_links(ids: np.ndarray, sets: list[np.ndarray], sizes: np.ndarray, rest: np.ndarray, group: np.ndarray, similarity: float, sketched: bool) -> list[tuple[int, int]]:
+    """Links of the members at ``rest`` to all, as far as they join different groups."""
+    links = []
+    for at in range(0, len(rest), 512):
+        some = rest[at : at + 512]
+        for i, row in zip(some, _alike(sets, sizes, some, np.arange(len(ids)), similarity, sketched), strict=True):
+            for j in np.flatnonzero(row & (group != group[i])):
+                if group[i] != group[j]:
+                    links.append((int(ids[i]), int(ids[j])))
+                    group[group == group[i]] = group[j]
+    return links
+
+
+def _star_links(members: list[dict], centre: int, meeting: str, similarity: float, sketched: bool) -> list[tuple[int, int]]:
     """Links among the members of a star: all of a spanning set, so no component is split.
 
-    Members alike to the centre are one component at once.  Each other member is
-    compared with all, in slices.
+    Members alike to the centre are one component at once; each other member is
+    compared with all.  At a meeting of one ``block`` of a larger star, members
+    unlike the centre are only named, as links to themselves; those marked
+    ``left`` are compared with all at the meetings of the ``rest``.
     """
+    members = sorted(members, key=lambda m: m["id"])
     ids = np.array([m["id"] for m in members])
-    order = np.argsort(ids, kind="stable")
-    ids = ids[order]
-    sets = [np.array(members[i]["hashes"], np.int64).astype(np.uint64) for i in order]
-    sizes = np.array([members[i]["n"] for i in order], np.int64)
-    middle = np.searchsorted(ids, centre)
+    sets = [np.array(m["hashes"], np.int64).astype(np.uint64) for m in members]
+    sizes = np.array([m["n"] for m in members], np.int64)
     everyone = np.arange(len(ids))
+    if meeting == "rest":
+        group = np.where([m["unlike"] for m in members], everyone, -1)
+        return _rest_links(ids, sets, sizes, np.flatnonzero([m["left"] for m in members]), group, similarity, sketched)
+    middle = np.searchsorted(ids, centre)
     first = _alike(sets, sizes, np.array([middle]), everyone, similarity, sketched)[0]
     first[middle] = True
     links = [(int(centre), int(ids[i])) for i in np.flatnonzero(first) if i != middle]
     rest = np.flatnonzero(~first)
-    group = np.where(first, middle, everyone)
-    for at in range(0, len(rest), 512):
-        some = rest[at : at + 512]
-        for i, row in zip(some, _alike(sets, sizes, some, everyone, similarity, sketched), strict=True):
-            for j in np.flatnonzero(row & (group != group[i])):
-                if group[i] != group[j]:
-                    links.append((int(ids[i]), int(ids[j])))
-                    group[group == group[i]] = group[j]
-    return links
+    if meeting == "block":
+        return links + [(int(ids[i]), int(ids[i])) for i in rest]
+    return links + _rest_links(ids, sets, sizes, rest, np.where(first, middle, everyone), similarity, sketched)
 
 
 def _compare(stars: DataFrame, members: DataFrame, hashes: Column, size: Column, similarity: float, sketched: bool) -> DataFrame:
@@ -174,37 +185,53 @@ def _compare(stars: DataFrame, members: DataFrame, hashes: Column, size: Column,
     ``members`` has a row for each ``id``; ``hashes`` and ``size`` are made from it once it
     has met its stars, so what it holds crosses the network once before that.
 
-    A star is cut into blocks by its members' total number of hashes, and every
-    two blocks meet in one task row together with the centre, so a task holds two
-    blocks however large the star is.
+    A star is cut into blocks by its members' total number of hashes, and each
+    block meets the centre.  Only members unlike the centre then meet the other
+    blocks, so a task holds two blocks however large the star is, and a large
+    group of near copies is compared in one pass over it.
     """
-    blocks = stars.groupBy("centre").agg(F.ceil(F.sum("n") / BLOCK_HASHES).cast("int").alias("blocks"))
-    placed = stars.join(blocks, "centre").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    centre_everywhere = F.flatten(F.transform(every, lambda i: F.transform(F.sequence(i, F.col("blocks") - 1), lambda j: F.struct(i.alias("i"), j.alias("j")))))
-    meetings = F.when(F.col("id") == F.col("centre"), centre_everywhere).otherwise(
-        F.transform(every, lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
-    )
-    visits = placed.select("id", F.transform(meetings, lambda at: F.struct("centre", at.alias("at"))).alias("visits"))
-    visits = visits.groupBy("id").agg(F.flatten(F.collect_list("visits")).alias("visits"))
-    met = (
-        visits.join(members, "id")
-        .withColumn("hashes", hashes)
-        .select("id", size.cast("long").alias("n"), "hashes", F.explode("visits").alias("visit"))
-        .groupBy("visit")
-        .agg(F.collect_list(F.struct("id", "n", "hashes")).alias("members"))
-    )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple[int, int, int]] = []
             for k in range(batch.num_rows):
-                centre = batch.column(0)[k].as_py()
-                found += [(centre, a, b) for a, b in _star_links(batch.column(1)[k].as_py(), centre, similarity, sketched)]
+                centre, meeting = batch.column(0)[k].as_py(), batch.column(1)[k].as_py()
+                found += [(centre, a, b) for a, b in _star_links(batch.column(2)[k].as_py(), centre, meeting, similarity, sketched)]
             columns = np.array(found, np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([pa.array(columns[:, i]) for i in range(3)], ["centre", "a", "b"])
 
-    return met.select("visit.centre", "members").mapInArrow(link, "centre long, a long, b long")
+    def meet(visits: DataFrame) -> DataFrame:
+        met = (
+            visits.groupBy("id").agg(F.flatten(F.collect_list("visits")).alias("visits"))
+            .join(members, "id")
+            .withColumn("hashes", hashes)
+            .select("id", size.cast("long").alias("n"), "hashes", F.explode("visits").alias("visit"))
+            .groupBy("visit.at")
+            .agg(F.collect_list(F.struct("id", "n", "hashes", "visit.unlike", "visit.left")).alias("members"))
+        )
+        return met.select("at.centre", "at.meeting", "members").mapInArrow(link, "centre long, a long, b long")
+
+    def visit(meeting: Column, i: Column, j: Column, unlike: Column, left: Column) -> Column:
+        return F.struct(F.struct("centre", meeting.alias("meeting"), i.alias("i"), j.alias("j")).alias("at"), unlike.alias("unlike"), left.alias("left"))
+
+    no, yes = F.lit(False), F.lit(True)
+    blocks = stars.groupBy("centre").agg(F.ceil(F.sum("n") / BLOCK_HASHES).cast("int").alias("blocks"))
+    placed = stars.join(blocks, "centre").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    meeting = F.when(F.col("blocks") == 1, "star").otherwise("block")
+    where = F.when(F.col("id") == F.col("centre"), every).otherwise(F.array("own"))
+    found = staged(meet(placed.select("id", F.transform(where, lambda j: visit(meeting, F.lit(0), j, no, no)).alias("visits"))), "star_links")
+    links, unlike = found.where("a <> b"), found.where("a = b").select("centre", F.col("a").alias("id"))
+    if unlike.isEmpty():
+        return links
+
+    parts = unlike.join(stars, ["centre", "id"]).groupBy("centre").agg(F.ceil(F.sum("n") / BLOCK_HASHES).cast("int").alias("parts"))
+    again = placed.join(parts, "centre").join(unlike.withColumn("unlike", yes), ["centre", "id"], "left")
+    again = again.withColumn("unlike", F.coalesce("unlike", no)).withColumn("part", F.pmod(F.xxhash64(F.lit(1), "id"), F.col("parts")).cast("int"))
+    rest, is_unlike = F.lit("rest"), F.col("unlike")
+    met_by_parts = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: visit(rest, i, F.col("own"), is_unlike, is_unlike & (F.col("part") == i)))
+    other_blocks = F.transform(F.filter(every, lambda j: is_unlike & (j != F.col("own"))), lambda j: visit(rest, F.col("part"), j, is_unlike, yes))
+    return links.unionAll(meet(again.select("id", F.concat(met_by_parts, other_blocks).alias("visits"))))
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -90,6 +90,27 @@ def test_star_blocks_find_the_same_links(spark, texts, monkeypatch):
     assert sorted(minhash_dedup.near_duplicates(df, words=2).collect()) == sorted(whole)
 
 
+def test_compared_members_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK_HASHES", 640)
+    own_links, read = minhash_dedup._star_links, {}
+    for size in (100, 200):
+        counted = spark.sparkContext.accumulator(0)
+
+        def count(members, *others, counted=counted):
+            counted.add(len(members))
+            return own_links(members, *others)
+
+        monkeypatch.setattr(minhash_dedup, "_star_links", count)
+        common = " ".join(f"w{k}" for k in range(200))
+        copies = spark.createDataFrame(rows([f"{common} x{i}" for i in range(size)]), SCHEMA).select("doc_id", "text")
+        members = copies.select(F.col("doc_id").alias("id"), F.lit(64).alias("n"), minhash_dedup._sketches(F.col("text"), 1)["sketch"].alias("hashes"))
+        stars = members.select(F.lit(0).cast("long").alias("centre"), "id", "n")
+        links = minhash_dedup._compare(stars, members, F.col("hashes"), F.lit(201), 0.8, True).collect()
+        assert {r["b"] for r in links} == set(range(1, size))
+        read[size] = counted.value
+    assert read[200] <= 2.2 * read[100]
+
+
 def test_mixing_meets_targets(spark, texts):
     data = [(i, t, s, "", "") for s, part in (("b", texts), ("a", texts[:30]), (None, texts[20:])) for i, t in enumerate(part)]
     found = mixing.mix_sources(spark.createDataFrame(data, SCHEMA)).select("document.*", "source_size", "target", "copies", F.col("document.text")).toDF(
