@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewbook.config import ReportConfig
@@ -155,37 +155,41 @@ def recurring_revenue_bridge(
 ) -> DataFrame:
     """Monthly recurring USD revenue per unit from opening to closing value, by what its accounts did.
 
-    An agreement counts at every month start from its start to before its end.
-    Values are summed per account and month start; each sum closes one month
-    and opens the next, which tells new, lost, expanded and contracted accounts.
+    An agreement counts at every month start from its start to before its end.  It adds its value at the
+    first and takes it away after the last, so an account has rows only for months in which it changed.
+    Whether an account is new, lost or still there is told by its number of live agreements, as values may be zero.
     """
     instants = [dt.datetime(first_month.year, first_month.month, 1), *month_starts(first_month, months)]
+    account = ["business_unit_id", "account_id"]
 
-    live = recurring_agreements(tables, config, instants)
-    at_start = (
-        live.select("business_unit_id", "account_id", "usd", F.explode(F.sequence("first", "last")).alias("k"))
-        .groupBy("business_unit_id", "account_id", "k").agg(F.sum("usd").alias("usd"))
+    usd = F.col("usd").cast(SUM_TYPE)
+    steps = F.array(
+        F.struct(F.col("first").alias("k"), usd.alias("usd"), F.lit(1).alias("n")),
+        F.struct((F.col("last") + 1).alias("k"), (-usd).alias("usd"), F.lit(-1).alias("n")),
     )
-    # The value at month start k opens month k and closes month k - 1.
-    sides = F.array(
-        F.struct(F.col("k").alias("m"), F.col("usd").alias("opening"), F.lit(None).cast(SUM_TYPE).alias("closing")),
-        F.struct((F.col("k") - 1).alias("m"), F.lit(None).cast(SUM_TYPE).alias("opening"), F.col("usd").cast(SUM_TYPE).alias("closing")),
+    changed = (
+        recurring_agreements(tables, config, instants).select(*account, F.inline(steps))
+        .groupBy(*account, "k").agg(F.sum("usd").cast(SUM_TYPE).alias("usd"), F.sum("n").alias("n"))
     )
-    opening, closing = F.col("opening"), F.col("closing")
+    live_after = F.sum("n").over(Window.partitionBy(*account).orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    there_before, there_after, change = F.col("live") > F.col("n"), F.col("live") > 0, F.col("usd")
+    # A change at month start k happened in the month before it, number k - 1.
     moved = (
-        at_start.withColumn("usd", F.col("usd").cast(SUM_TYPE)).select("business_unit_id", "account_id", F.inline(sides))
-        .groupBy("business_unit_id", "account_id", "m").agg(F.max("opening").alias("opening"), F.max("closing").alias("closing"))
-        .groupBy("business_unit_id", "m").agg(
-            F.sum(opening).alias("opening_usd"),
-            F.sum(F.when(opening.isNull(), closing)).alias("new_usd"),
-            F.sum(F.when(closing > opening, closing - opening)).alias("expansion_usd"),
-            F.sum(F.when(closing < opening, closing - opening)).alias("contraction_usd"),
-            F.sum(F.when(closing.isNull(), -opening)).alias("lost_usd"),
-            F.sum(closing).alias("closing_usd"),
+        changed.withColumn("live", live_after).groupBy("business_unit_id", (F.col("k") - 1).alias("m")).agg(
+            F.sum(F.when(~there_before, change)).alias("new_usd"),
+            F.sum(F.when(there_before & there_after & (change > 0), change)).alias("expansion_usd"),
+            F.sum(F.when(there_before & there_after & (change < 0), change)).alias("contraction_usd"),
+            F.sum(F.when(~there_after, change)).alias("lost_usd"),
+            F.sum(change).alias("net"),
         )
     )
-    series = F.array(*[F.struct(F.lit(i).alias("m"), F.lit(t.date()).alias("month")) for i, t in enumerate(instants[:-1])])
+    # The row before the first month holds what was live when it began.
+    series = F.array(*[F.struct(F.lit(i - 1).alias("m"), F.lit(day).alias("month")) for i, day in enumerate([None, *(t.date() for t in instants[:-1])])])
     grid = tables["business_unit"].select("business_unit_id", F.inline(series))
-    return grid.join(moved, ["business_unit_id", "m"], "left").select(
-        "month", "business_unit_id", *[_or_zero(F.col(c)).alias(c) for c in moved.columns[2:]]
+    closing = F.sum(_or_zero(F.col("net"))).over(Window.partitionBy("business_unit_id").orderBy("m"))
+    bridge = grid.join(moved, ["business_unit_id", "m"], "left").withColumn("closing_usd", closing)
+    opening = F.col("closing_usd") - _or_zero(F.col("net"))
+    parts = [_or_zero(F.col(c)).cast(SUM_TYPE).alias(c) for c in ("new_usd", "expansion_usd", "contraction_usd", "lost_usd")]
+    return bridge.where("month is not null").select(
+        "month", "business_unit_id", opening.cast(SUM_TYPE).alias("opening_usd"), *parts, F.col("closing_usd").cast(SUM_TYPE).alias("closing_usd")
     )

@@ -5,6 +5,10 @@ store.  Each micro-batch writes the new full value of every key it changed
 (never a delta) into ``<output>/batch_id=<n>/attempt=<uuid>``.  A batch
 replayed after a restart writes the same values again, so reading the
 newest value per key gives the same answer however often a batch ran.
+
+After every :data:`MERGE_AFTER` batches the newest values are written once as
+``<output>/_merged/<last batch>_<uuid>``.  Readers start from the latest such
+table, so what a run reads grows with the keys and not with the stream's age.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from pyspark.sql import types as T
 
 from renewbook.session import standing_folder
 
+MERGE_AFTER = 10
+
 
 def _fs_path(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -73,12 +79,35 @@ def run_update_aggregation(aggregated: DataFrame, checkpoint: str, output: str,
     query.awaitTermination()
 
 
+def _latest_merge(spark: SparkSession, output: str) -> tuple[int, str | None]:
+    """The last batch that a completely written merged table covers, and the table's folder; (-1, None) without one."""
+    folder, fs = _fs_path(spark, f"{output}/_merged")
+    if not fs.exists(folder):
+        return -1, None
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    whole = [(int(n.split("_")[0]), f"{output}/_merged/{n}") for n in names if path_exists(spark, f"{output}/_merged/{n}/_SUCCESS")]
+    return max(whole, default=(-1, None))
+
+
 def latest_values(spark: SparkSession, output: str, keys: list[str], values: list[str], schema: T.StructType) -> DataFrame:
     """The newest snapshot value of every key (a partially aggregated max_by)."""
     if not path_exists(spark, output):
         return spark.createDataFrame([], schema)
-    snaps = spark.read.parquet(output)
-    latest = snaps.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    covered, merged = _latest_merge(spark, output)
+    folder, fs = _fs_path(spark, output)
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    newer = sorted(b for b in (int(n.split("=")[1]) for n in names if n.startswith("batch_id=")) if b > covered)
+    if not newer and not merged:
+        return spark.createDataFrame([], schema)
+    columns = [*keys, *values, "batch_id"]
+    snaps = spark.read.parquet(merged).select(columns) if merged else None
+    if newer:
+        added = spark.read.option("basePath", output).parquet(*[f"{output}/batch_id={b}" for b in newer]).select(columns)
+        snaps = snaps.unionByName(added) if snaps else added
+    latest = snaps.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"), F.max("batch_id").alias("batch_id"))
+    latest = latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], "batch_id")
+    if len(newer) >= MERGE_AFTER:
+        path = f"{output}/_merged/{newer[-1]}_{uuid.uuid4().hex}"
+        latest.write.parquet(path)
+        latest = spark.read.parquet(path)
+    return latest.drop("batch_id")

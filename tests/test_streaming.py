@@ -9,7 +9,7 @@ from renewbook import queries
 from renewbook.functions.valuation import line_value
 from renewbook.plans import book, reports
 from renewbook.schemas import SOURCE_SCHEMAS
-from renewbook.streaming import jobs
+from renewbook.streaming import common, jobs
 from tests.builders import multiset
 
 
@@ -115,3 +115,18 @@ def test_months_are_published_when_over_and_corrected_by_late_rows(spark, data_d
         shown[key] = r["revisions"]
     latest = max(month for _, month in final)
     assert corrections > 0 and shown == {k: n for k, n in final.items() if k[1] < latest}
+
+
+def test_merged_snapshots_replace_the_older_ones(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(common, "MERGE_AFTER", 2)
+    source = f"{data_dir}/sf0.001/agreement.parquet"
+    out = f"{scratch}/out"
+    got = _in_batches(spark, source, scratch, lambda folder: jobs.stream_latest_revision(
+        spark, folder, queries.CONFIG, f"{scratch}/ck", out, max_files_per_trigger=1))
+    assert multiset(got.collect()) == multiset(queries.stream_latest_revision(spark, f"{data_dir}/sf0.001").collect())
+    again = jobs.stream_latest_revision(spark, f"{scratch}/in", queries.CONFIG, f"{scratch}/ck", out)
+    assert multiset(again.collect()) == multiset(got.collect())
+    assert all("/_merged/" in path for path in again.inputFiles())
+    # A merge that was cut short has no success marker and is passed over.
+    os.makedirs(f"{out}/_merged/999_cut")
+    assert common._latest_merge(spark, out)[0] < 999
