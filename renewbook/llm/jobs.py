@@ -14,6 +14,7 @@ from renewbook.llm import (
     license_scan,
     minhash_dedup,
     mixing,
+    page_labels,
     token_shards,
     toxicity,
     url_filter,
@@ -61,13 +62,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's url is allowed or blocked; pages with toxic text or an unwanted kind of host teach what to block."""
+    """Whether each page's url is allowed or blocked.
+
+    Pages teach what to block by toxic text, an unwanted kind of host, or poor content.
+    """
     pages = read_table(spark, folder, "pages")
     model = toxicity.train_severity_model(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     toxic = toxicity.expected_severity(model, url_filter.page_text(F.col("html")), pages) >= toxicity.TOXIC_SEVERITY
     unwanted = url_filter.names_any(url_filter.url_host(F.col("url")), UNWANTED_HOST_WORDS)
-    label = F.when(toxic | unwanted, url_filter.BLOCK).otherwise(url_filter.ALLOW)
-    return url_filter.filter_urls(pages, HOST_RULES, label=label)
+    labelled = staged(page_labels.label_pages(pages, unwanted=toxic | unwanted).select("page_id", "url", "label"), "page_labels")
+    return url_filter.filter_urls(labelled, HOST_RULES, label=F.col("label"))
+
+
+def url_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's own content speaks for allowing or blocking it, and why."""
+    return page_labels.label_pages(read_table(spark, folder, "pages"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
