@@ -52,14 +52,16 @@ def label_pages(
     visible = F.regexp_replace(F.col(html), _HIDDEN, " ")
     flag = F.lit(False) if unwanted is None else F.coalesce(unwanted, F.lit(False))
     read = pages.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("page"), F.col(url).alias("url"), flag.alias("unwanted"), visible.alias("visible"))
-    blocks = F.filter(F.transform(F.split("visible", _BLOCK_TAG), _plain), lambda t: _words(t) >= LEAST_PASSAGE_WORDS)
-    text = _plain(F.col("visible"))
-    measured = read.select(
-        "row", "page", "url", "unwanted", url_host(F.col("url")).alias("host"), _words(text).alias("words"),
+    # Each block is cleaned once; the whole text is put together from the clean blocks.
+    cleaned = read.withColumn("blocks", F.filter(F.transform(F.split("visible", _BLOCK_TAG), _plain), lambda t: t != ""))
+    cleaned = cleaned.withColumn("text", F.array_join("blocks", " "))
+    sized = F.transform("blocks", lambda t: F.struct(F.xxhash64(t).alias("passage"), F.size(F.split(t, " ")).alias("n")))
+    measured = cleaned.select(
+        "row", "page", "url", "unwanted", url_host(F.col("url")).alias("host"), _words(F.col("text")).alias("words"),
         _words(_plain(F.array_join(F.regexp_extract_all("visible", F.lit(_LINK), F.lit(1)), " "))).alias("link_words"),
-        F.length(F.regexp_replace(text, r"\s+", "")).alias("characters"),
-        F.length(F.regexp_replace(text, r"[\p{L}\p{M}\p{N}\s]+", "")).alias("symbols"),
-        F.transform(blocks, lambda t: F.struct(F.xxhash64(t).alias("passage"), _words(t).alias("n"))).alias("passages"),
+        F.length(F.replace("text", F.lit(" "))).alias("characters"),
+        F.length(F.regexp_replace("text", r"[\p{L}\p{M}\p{N} ]+", "")).alias("symbols"),
+        F.filter(sized, lambda p: p["n"] >= LEAST_PASSAGE_WORDS).alias("passages"),
     )
     # Written once: row numbers stay as they are, and every page is parsed a single time.
     measured = staged(measured, "page_measures")
