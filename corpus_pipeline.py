@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewbook.llm import bpe_codec, jobs, language_id, minhash_dedup, mixing, toxicity
-from renewbook.llm.bitmaps import mark_likely
+from renewbook.operators.bitmaps import mark_likely
 from renewbook.session import staged
 
 

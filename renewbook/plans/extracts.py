@@ -2,8 +2,10 @@
 
 Extracts of consecutive days are mostly equal.  So a tree of checksums over key
 ranges comes first: every range of keys gets a row count and two sums of row
-hashes from each extract.  Only ranges whose checksums differ are read again,
-row by row.  Where many differ, wider ranges of the tree bound the scan.
+hashes from each extract.  Only ranges whose checksums differ are read again.
+Where many differ, wider ranges of the tree bound the scan.  In those ranges one
+hash for each row tells which keys differ, and only the rows of such keys are
+compared column by column.
 """
 
 from __future__ import annotations
@@ -13,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from renewbook.operators.bitmaps import among, likely_among
+from renewbook.session import staged
+
 RANGE_KEYS = 4096
 TREE_STEP_BITS = 3
 SCANNED_RANGES = 256
@@ -53,12 +58,22 @@ def covering_ranges(ranges: DataFrame, most: int = SCANNED_RANGES) -> list[tuple
 
 
 def rows_in_ranges(rows: DataFrame, key: str, ranges: DataFrame, stretches: Sequence[tuple[int, int]], range_keys: int = RANGE_KEYS) -> DataFrame:
-    """The rows of the given ranges; the stretches are bounds on the key that reach the scan."""
+    """The rows of the given ranges, and a few others; the stretches are bounds on the key that reach the scan."""
     inside = F.lit(False)
     for first, last in stretches:
         inside = inside | F.col(f"`{key}`").between(first * range_keys, (last + 1) * range_keys - 1)
     number = F.floor(F.col(f"`{key}`") / range_keys)
-    return rows.where(inside).withColumn("_range", number).join(ranges.withColumnRenamed("range", "_range"), "_range", "left_semi").drop("_range")
+    return likely_among(rows.where(inside).withColumn("_range", number), ranges.withColumnRenamed("range", "_range"), "_range").drop("_range")
+
+
+def differing_keys(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
+    """``row_id`` of every key whose rows are not the same in both extracts, repeated rows counted."""
+
+    def hashed(rows: DataFrame, n: int) -> DataFrame:
+        return rows.select(F.col(f"`{key}`").cast("long").alias("row_id"), _hash(new.columns).alias("row"), F.lit(n).alias("n"))
+
+    surplus = hashed(new, 1).unionAll(hashed(old, -1)).groupBy("row_id", "row").agg(F.sum("n").alias("n"))
+    return surplus.where("n <> 0").select("row_id").distinct()
 
 
 def compare_extracts(new: DataFrame, old: DataFrame, key: str, range_keys: int = RANGE_KEYS) -> DataFrame:
@@ -71,19 +86,18 @@ def compare_extracts(new: DataFrame, old: DataFrame, key: str, range_keys: int =
     """
     columns = [c for c in new.columns if c != key]
     new, old = (df.where(F.col(f"`{key}`").isNotNull()) for df in (new, old.select(*[f"`{c}`" for c in new.columns])))
-    ranges = differing_ranges(new, old, key, range_keys).checkpoint()
+    ranges = staged(differing_ranges(new, old, key, range_keys), "differing_ranges")
     stretches = covering_ranges(ranges)
+    new, old = (rows_in_ranges(df, key, ranges, stretches, range_keys) for df in (new, old))
+    differing = staged(differing_keys(new, old, key), "differing_keys")
 
     def side(rows: DataFrame, is_new: int) -> DataFrame:
-        read = rows_in_ranges(rows, key, ranges, stretches, range_keys)
-        return read.select(F.col(f"`{key}`").cast("long").alias("row_id"), F.array(*[_hash([c]) for c in columns]).alias("values"), F.lit(is_new).alias("is_new"))
+        return rows.select(F.col(f"`{key}`").cast("long").alias("row_id"), F.array(*[_hash([c]) for c in columns]).alias("values"), F.lit(is_new).alias("is_new"))
 
     # Each different row once, with how often either extract has it.
-    counted = side(new, 1).unionAll(side(old, 0)).groupBy("row_id", "values").agg(
-        F.sum(1 - F.col("is_new")).alias("old"), F.sum("is_new").alias("new")
-    )
-    keys = counted.groupBy("row_id").agg(F.sum("old").alias("old_rows"), F.sum("new").alias("new_rows"), F.bool_or(F.col("old") != F.col("new")).alias("differs"))
-    keys = keys.where("differs").drop("differs")
+    rows = among(side(new, 1).unionAll(side(old, 0)), differing, "row_id")
+    counted = staged(rows.groupBy("row_id", "values").agg(F.sum(1 - F.col("is_new")).alias("old"), F.sum("is_new").alias("new")), "differing_rows")
+    keys = counted.groupBy("row_id").agg(F.sum("old").alias("old_rows"), F.sum("new").alias("new_rows"))
     changed = keys.where("old_rows > 0 and new_rows > 0").select("row_id")
     names = F.array(*[F.lit(c) for c in columns])
     held = (

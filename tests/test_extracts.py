@@ -44,3 +44,13 @@ def test_equal_ranges_are_not_read_again(spark, scratch):
     # Where many ranges differ, wider ones of the tree cover them.
     many = spark.range(0, 4000, 2).withColumnRenamed("id", "range")
     assert extracts.covering_ranges(many, most=300) == [(0, 4031)]
+
+
+def test_only_rows_that_differ_are_compared_by_column(spark):
+    # One row of each range differs, so every range is read again.
+    old = spark.range(0, 2000, 1, 4).selectExpr("id", "'same' as name", "cast(null as string) as note")
+    new = old.selectExpr("id", "if(id % 10 = 3, 'other', name) as name", "note")
+    found = extracts.compare_extracts(new, old, "id", range_keys=10)
+    assert {(r["row_id"], *r["changed_columns"]) for r in found.collect()} == {(i, "name") for i in range(3, 2000, 10)}
+    compared = spark.read.parquet(*found.inputFiles())
+    assert compared.count() == 2 * 200 and compared.where("row_id % 10 <> 3").count() == 0
