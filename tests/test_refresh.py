@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from renewbook.config import standard_config
 from renewbook.plans import refresh, reports
+from renewbook.plans.lines import agreement_side
 from renewbook.schemas import AGREEMENT_COLUMNS
 from renewbook.sources.tables import parquet_locations, read_raw_tables
 from tests.builders import base_config, multiset, rows_copy, to_tables
@@ -43,3 +44,18 @@ def test_reports_may_start_empty(spark, scratch):
     assert [len(r) for r in published(spark, scratch)] == [0, 0]
     assert refresh.refresh_reports(tables, tables["order_item"], "second", config, scratch) == 1
     assert [len(r) for r in published(spark, scratch)] == [1, 1]
+
+
+def test_a_delivery_writes_changed_agreements_only(spark, data_dir, scratch):
+    tables, config = read_raw_tables(spark, parquet_locations(f"{data_dir}/sf0.01")), standard_config()
+    late = F.col("order_id") % 7 == 1
+    before = {**tables, "order_item": tables["order_item"].where(~late)}
+    refresh.refresh_reports(before, before["order_item"], "first", config, scratch)
+    refresh.refresh_reports(tables, tables["order_item"].where(late), "second", config, scratch)
+    version = refresh.delivery_index(spark, scratch).where("place = 1").first()["version"]
+    numbers = agreement_side(tables, config).where(late).select("agreement_number")
+    wanted = {f"{r[0] or ''}" for r in numbers.collect()}
+    for folder in (refresh.PRODUCT_FOLDER, refresh.AGREEMENT_FOLDER):
+        written = spark.read.parquet(f"{scratch}/{folder}").where(F.col("version") == version)
+        found = {r["agreement_label"].rsplit(":", 1)[0].strip() for r in written.select("agreement_label").collect()}
+        assert found and found <= wanted
