@@ -301,6 +301,23 @@ def test_license_files_in_their_usual_form(spark):
     assert license_scan.scan_licenses(spark.createDataFrame(wrapped, SCHEMA)).first()["notices"] == ["GPL-3.0"]
 
 
+def test_each_text_of_a_document_is_looked_up_for_licenses_once(spark):
+    texts = ["One\ntwo\none line\ntwo", "A\nb\n\nc\nA", "Single line\n", "", None]
+    found = spark.createDataFrame(rows(texts), SCHEMA).orderBy("doc_id").select(license_scan.texts_to_look_up(F.col("text"))).collect()
+    assert [r[0] for r in found] == [[texts[0], "One", "two", "one line"], [texts[1], "A", "b", "c", "A\nb", "c\nA"], ["Single line\n"], [""], [None]]
+
+
+def test_every_license_spelling_is_found_by_its_signs(spark):
+    spelled = [
+        "salt & pepper", "a licence", "non commercial", "a sub license", "the copyright owner", "the regents", "neither the name of it nor the names of its contributors",
+        "in version 2", "in v3", "under 2 0 or", "at http example", "at https example", "and all rights reserved", "then 1 redistributions of", "or 4 neither name",
+        "at 51 franklin street usa", "at 59 temple place usa", "at 675 mass ave usa", "and how to apply these terms to your programs",
+        "and appendix how to apply the apache license to your work",
+    ]
+    found = spark.range(1).select(license_scan.canonical_texts(F.array(*map(F.lit, spelled)))).first()[0]
+    assert [text for text, canonical in zip(spelled, found, strict=True) if text == canonical] == []
+
+
 def test_signatures(spark, texts):
     df = spark.createDataFrame(rows(texts + ["The Cat, of sat down"]), SCHEMA)
     found = df.select("text", spot_signatures.signatures(F.col("text")).alias("s"), F.expr("xxhash64('cat', 'sat', 'down')").alias("cat"), F.expr("xxhash64('sat', 'down', cast(null as string))").alias("sat")).collect()
